@@ -288,3 +288,134 @@ class Study:
             return {"n_tested": row.t, "n_significant": row.s, "n_kept": len(self.panel_features())}
 
         return self.value("selection_counts", build)
+
+    # -- training ---------------------------------------------------------
+    def scaling(self):
+        """Training moments of the panel features (saved as a table)."""
+        from ..operators.scaling import Scaling
+
+        table = self.stage(
+            "scaling",
+            lambda: Scaling.fit(self.design().where(F.col("split") == "train"), self.panel_features()).table(self.spark),
+        )
+        if "scaling_obj" not in self._values:
+            self._values["scaling_obj"] = Scaling.from_table(table)
+        return self._values["scaling_obj"]
+
+    def model_rows(self, df: DataFrame | None = None) -> DataFrame:
+        """Design rows with standardised ``z``, the ``features`` vector and the label ``code``."""
+        from ..operators.models import encode, to_features
+
+        d = self.design() if df is None else df
+        sc = self.scaling()
+        return d.withColumn("z", sc.z("values")).withColumn("features", to_features("z")).withColumn(
+            "code", encode(self.class_labels())
+        )
+
+    def fit(self, kind: str, rows: DataFrame):
+        from ..operators.models import fit_model
+
+        return fit_model(kind, rows, self.class_labels(), len(self.panel_features()), self.params)
+
+    def cv_predictions(self) -> DataFrame:
+        """Held-out predictions of every model on every fold: ``model, fold, subject_id, actual, predicted``."""
+        from ..operators.models import MODEL_ORDER, training_rows
+
+        def build() -> DataFrame:
+            rows = self.model_rows(self.design().where(F.col("split") == "train")).join(
+                self.folds().select("subject_id", "fold"), "subject_id", "inner"
+            )
+            rows = training_rows(rows.select("subject_id", "label", "fold", "features", "code"))
+            tasks = [(m, f) for f in range(self.params.n_folds) for m in MODEL_ORDER]
+
+            def run(task):
+                kind, fold = task
+                model = self.fit(kind, rows.where(F.col("fold") != fold))
+                held = model.predict(rows.where(F.col("fold") == fold))
+                return held.select(
+                    F.lit(kind).alias("model"), F.lit(fold).alias("fold"), "subject_id",
+                    F.col("label").alias("actual"), "predicted",
+                )
+
+            from concurrent.futures import ThreadPoolExecutor
+
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                parts = list(pool.map(lambda t: _materialise(self, run(t), t), tasks))
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+            rows.unpersist()
+            return out
+
+        return self.stage("cv_predictions", build)
+
+    def cv_scores(self) -> DataFrame:
+        """Accuracy and macro F1 per (model, fold)."""
+        from ..operators.metrics import overall_metrics
+
+        return self.stage(
+            "cv_scores",
+            lambda: overall_metrics(self.cv_predictions(), ["model", "fold"]).select(
+                "model", F.col("fold").cast("int"), "accuracy", "macro_f1"
+            ),
+        )
+
+    def chosen(self) -> str:
+        """Model with the highest mean macro F1, baseline excluded; earlier declared wins a tie."""
+        from ..operators.models import MODEL_ORDER
+
+        def build() -> dict:
+            means = {r.model: r.f for r in self.cv_scores().groupBy("model").agg(F.avg("macro_f1").alias("f")).collect()}
+            cands = [m for m in MODEL_ORDER[1:] if m in means]
+            best = max(cands, key=lambda m: (means[m], -MODEL_ORDER.index(m)))
+            return {"model": best}
+
+        return self.value("chosen", build)["model"]
+
+    def bundle(self, kind: str | None = None):
+        """The chosen (or named) model refit on all training rows, saved with scaling, labels and panel."""
+        from ..operators.models import FittedModel
+
+        kind = kind or self.chosen()
+        path = self.path(f"bundle_{kind}")
+        key = f"bundle_obj_{kind}"
+        if key in self._values:
+            return self._values[key]
+        if not os.path.exists(os.path.join(path, "model", "model.json")):
+            from ..operators.models import training_rows
+
+            rows = training_rows(self.model_rows(self.design().where(F.col("split") == "train")).select("features", "code"))
+            model = self.fit(kind, rows)
+            rows.unpersist()
+            save_bundle(self, model, path)
+        model = FittedModel.load(os.path.join(path, "model"))
+        self._values[key] = model
+        return model
+
+    def test_predictions(self) -> DataFrame:
+        """Chosen model on the test rows: ``subject_id, actual, predicted, probability``."""
+
+        def build() -> DataFrame:
+            rows = self.model_rows(self.design().where(F.col("split") == "test"))
+            pred = self.bundle().predict(rows)
+            return pred.select("subject_id", F.col("label").alias("actual"), "predicted", "probability")
+
+        return self.stage("test_predictions", build)
+
+
+def _materialise(study: "Study", df: DataFrame, task) -> DataFrame:
+    """Write one fold's predictions and read them back, cutting the fit's lineage."""
+    kind, fold = task
+    path = study.path(f"cv_parts/{kind}_{fold}")
+    df.write.mode("overwrite").parquet(path)
+    return study.spark.read.parquet(path)
+
+
+def save_bundle(study: "Study", model, path: str) -> None:
+    """Model, scaling table, label order and panel, side by side, for a later job."""
+    model.save(os.path.join(path, "model"))
+    study.scaling().table(study.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
+    study.spark.createDataFrame(
+        [(lab, i) for i, lab in enumerate(study.class_labels())], "label string, code int"
+    ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
+    study.panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
