@@ -403,6 +403,139 @@ class Study:
         return self.stage("test_predictions", build)
 
 
+    # -- external cohort --------------------------------------------------
+    def ext_samples(self) -> DataFrame:
+        """External matrix samples joined to their clinical rows, labels recoded."""
+        from ..operators.external import external_samples
+
+        return self.stage("ext_samples", lambda: external_samples(self.table("ext_probes"), self.table("ext_clinical")))
+
+    def ext_kept(self) -> DataFrame:
+        return self.ext_samples().where(F.col("label").isNotNull())
+
+    def ext_cells(self) -> DataFrame:
+        """Collapsed external cells (mean per symbol and sample) of the kept samples."""
+        from ..operators.external import collapsed_cells
+        from ..operators.joins import small
+
+        return self.stage(
+            "ext_cells",
+            lambda: collapsed_cells(self.table("ext_probes")).join(
+                small(self.ext_kept().select("sample_id")), "sample_id", "left_semi"
+            ),
+        )
+
+    def ext_symbols(self) -> DataFrame:
+        """Distinct non-null external symbols."""
+        return self.stage(
+            "ext_symbols",
+            lambda: self.table("ext_probes").where(F.col("Hugo_Symbol").isNotNull()).select(
+                F.col("Hugo_Symbol").alias("feature")
+            ).distinct(),
+        )
+
+    def coverage(self) -> DataFrame:
+        """Panel features present in and absent from the external cohort, rank order."""
+        from ..operators.external import panel_coverage
+
+        return self.stage("coverage", lambda: panel_coverage(self.panel(), self.ext_symbols()))
+
+    def shared_features(self) -> list[str]:
+        rec = self.value(
+            "shared_features",
+            lambda: {"features": [r.feature for r in self.coverage().where("present").orderBy("rank").collect()]},
+        )
+        return rec["features"]
+
+    def ext_z_arrays(self, panel: DataFrame) -> DataFrame:
+        """Kept external samples as z arrays over ``panel`` (within-cohort moments)."""
+        from ..operators.external import z_arrays
+        from ..operators.joins import bounded
+        from ..operators.scaling import zscore_long
+
+        cells = self.ext_cells().join(bounded(panel.select("feature")), "feature", "left_semi")
+        return z_arrays(zscore_long(cells), self.ext_kept(), panel)
+
+    def ext_full_predictions(self) -> DataFrame:
+        """Stored model on the external cohort, absent features and gaps filled with 0 after z-scoring."""
+        from ..operators.models import to_features
+
+        def build() -> DataFrame:
+            rows = self.ext_z_arrays(self.panel()).join(self.ext_kept().select("sample_id", "label"), "sample_id")
+            rows = rows.withColumn("features", to_features("z"))
+            pred = self.bundle().predict(rows)
+            return pred.select("sample_id", F.col("label").alias("actual"), "predicted", "probability")
+
+        return self.stage("ext_full_predictions", build)
+
+    def restricted_panel(self) -> DataFrame:
+        from ..operators.matrix import panel_from_list
+
+        return panel_from_list(self.spark, self.shared_features())
+
+    def restricted_bundle(self):
+        """Boosted trees retrained on the shared features, with training scaling; saved."""
+        from ..operators.models import FittedModel, fit_model, to_features, training_rows
+        from ..operators.scaling import Scaling
+
+        key = "restricted_bundle_obj"
+        if key in self._values:
+            return self._values[key]
+        path = self.path("bundle_restricted")
+        if not os.path.exists(os.path.join(path, "model", "model.json")):
+            rows = training_rows(self.restricted_rows("train").select("features", "code"))
+            model = fit_model("boosted_trees", rows, self.class_labels(), len(self.shared_features()), self.params)
+            rows.unpersist()
+            model.save(os.path.join(path, "model"))
+            self.restricted_scaling().table(self.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
+            self.restricted_panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
+            self.spark.createDataFrame(
+                [(lab, i) for i, lab in enumerate(self.class_labels())], "label string, code int"
+            ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
+        model = FittedModel.load(os.path.join(path, "model"))
+        self._values[key] = model
+        return model
+
+    def restricted_scaling(self):
+        from ..operators.scaling import Scaling
+
+        full = self.scaling()
+        idx = [full.features.index(f) for f in self.shared_features()]
+        return Scaling([full.features[i] for i in idx], [full.mean[i] for i in idx], [full.std[i] for i in idx])
+
+    def restricted_rows(self, split: str) -> DataFrame:
+        """Design rows of one split over the shared features, with training scaling."""
+        from ..operators.models import encode, to_features
+
+        full = self.scaling()
+        idx = [full.features.index(f) for f in self.shared_features()]
+        d = self.design().where(F.col("split") == split)
+        sliced = F.array(*[F.col("values")[i] for i in idx]) if idx else F.array().cast("array<double>")
+        d = d.withColumn("values", sliced.cast("array<double>"))
+        sc = self.restricted_scaling()
+        return d.withColumn("z", sc.z("values")).withColumn("features", to_features("z")).withColumn(
+            "code", encode(self.class_labels())
+        )
+
+    def restricted_predictions(self) -> DataFrame:
+        """Restricted model on internal test rows and on the external cohort: ``cohort, id, actual, predicted``."""
+        from ..operators.models import to_features
+
+        def build() -> DataFrame:
+            model = self.restricted_bundle()
+            internal = model.predict(self.restricted_rows("test")).select(
+                F.lit("internal").alias("cohort"), F.col("subject_id").alias("sample_id"),
+                F.col("label").alias("actual"), "predicted", "probability",
+            )
+            ext = self.ext_z_arrays(self.restricted_panel()).join(self.ext_kept().select("sample_id", "label"), "sample_id")
+            ext = model.predict(ext.withColumn("features", to_features("z"))).select(
+                F.lit("external").alias("cohort"), "sample_id", F.col("label").alias("actual"), "predicted", "probability"
+            )
+            return internal.unionByName(ext)
+
+        return self.stage("restricted_predictions", build)
+
+
 def _materialise(study: "Study", df: DataFrame, task) -> DataFrame:
     """Write one fold's predictions and read them back, cutting the fit's lineage."""
     kind, fold = task
