@@ -552,3 +552,36 @@ def save_bundle(study: "Study", model, path: str) -> None:
         [(lab, i) for i, lab in enumerate(study.class_labels())], "label string, code int"
     ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
     study.panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
+
+
+def _explain_methods():
+    """Attribution stages, attached to :class:`Study` below."""
+
+    def explained_kind(self) -> str:
+        """The chosen model when it is a tree ensemble, otherwise the boosted model."""
+        from ..operators.models import TREE_MODELS
+
+        chosen = self.chosen()
+        return chosen if chosen in TREE_MODELS else "boosted_trees"
+
+    def attribution_rows(self, kind: str) -> DataFrame:
+        """Attributions of ``kind`` over all training rows, written and read back."""
+        from ..operators.explain import attributions
+
+        def build() -> DataFrame:
+            model = self.bundle(kind)
+            rows = self.model_rows(self.design().where(F.col("split") == "train")).select("subject_id", "z")
+            path = os.path.join(self.path(f"bundle_{kind}"), "model")
+            if model.constant is not None:
+                return self.spark.createDataFrame(
+                    [], "subject_id string, feature string, class string, shap double, kind string, base double, output double"
+                )
+            return attributions(rows, model, path, self.panel_features())
+
+        return self.stage(f"attributions_{kind}", build)
+
+    Study.explained_kind = explained_kind
+    Study.attribution_rows = attribution_rows
+
+
+_explain_methods()
