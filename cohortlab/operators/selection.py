@@ -30,20 +30,22 @@ def kruskal_wallis(cells: DataFrame, labels: DataFrame, n_classes: int | None =
     lab = labels.select("subject_id", "label")
     k = n_classes if n_classes is not None else lab.select("label").distinct().count()
     joined = cells.join(lab, "subject_id", "inner")
-    # Null / missing bookkeeping per feature.
-    nulls = joined.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count("value").alias("n")
+    # Map-side combine to (feature, value, label) counts, then one shuffle by
+    # feature: every later aggregate and the rank window are clustered by
+    # feature, so they need no further exchange.
+    counted = (
+        joined.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c")).repartition("feature")
     )
-    counted = joined.where(F.col("value").isNotNull()).groupBy("feature", "value", "label").agg(
-        F.count(F.lit(1)).alias("c")
+    nulls = counted.groupBy("feature").agg(
+        F.sum("c").alias("_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("c"))).alias("n")
     )
-    w_val = Window.partitionBy("feature", "value")
-    counted = counted.withColumn("t", F.sum("c").over(w_val))
-    # Mid-rank of a value: rows below it plus (t + 1) / 2.  The running sum runs
-    # over distinct values of one feature, tied labels sharing the value.
-    distinct_vals = counted.select("feature", "value", "t").distinct()
+    per_value = counted.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
+        F.sum("c").alias("t"), F.collect_list(F.struct("label", "c")).alias("lc")
+    )
+    # Mid-rank of a value: rows below it plus (t + 1) / 2, over one feature's
+    # distinct values; each value carries at most one count per label.
     w_run = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = distinct_vals.withColumn(
+    ranks = per_value.withColumn(
         "mid", F.coalesce(F.sum("t").over(w_run), F.lit(0)).cast("double") + (F.col("t") + 1) / 2.0
     )
     tie = ranks.groupBy("feature").agg(
@@ -51,9 +53,9 @@ def kruskal_wallis(cells: DataFrame, labels: DataFrame, n_classes: int | None =
         F.sum("t").alias("_nv"),
     )
     per_label = (
-        counted.join(ranks.select("feature", "value", "mid"), ["feature", "value"], "inner")
-        .groupBy("feature", "label")
-        .agg(F.sum(F.col("c") * F.col("mid")).alias("R"), F.sum("c").alias("ng"))
+        ranks.select("feature", "mid", F.explode("lc").alias("e"))
+        .groupBy("feature", F.col("e.label").alias("label"))
+        .agg(F.sum(F.col("e.c") * F.col("mid")).alias("R"), F.sum("e.c").alias("ng"))
     )
     sums = per_label.groupBy("feature").agg(F.sum(F.col("R") * F.col("R") / F.col("ng")).alias("S"))
     N = F.col("_nv").cast("double")

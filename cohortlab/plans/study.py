@@ -13,7 +13,9 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import json
+import logging
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +45,14 @@ class StudyParams:
     gbt_rate: float = 0.3
     explain_rows: int = 300
     neighbours: int = 15
-    layout_epochs: int = 200
+    layout_epochs: int = 50
 
     def digest(self) -> str:
         return hashlib.sha1(json.dumps(dataclasses.asdict(self), sort_keys=True).encode()).hexdigest()[:10]
 
 
 _RUNS: dict[tuple, "Study"] = {}
+log = logging.getLogger("cohortlab")
 
 
 class Study:
@@ -93,7 +96,9 @@ class Study:
         if name in self._memo:
             return self._memo[name]
         if not self.done(name):
+            started = time.time()
             build().write.mode("overwrite").parquet(self.path(name))
+            log.info("stage %s written in %.1f s", name, time.time() - started)
         df = self.spark.read.parquet(self.path(name))
         self._memo[name] = df
         return df

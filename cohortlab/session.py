@@ -39,3 +39,7 @@ def tune(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Matrix values are float32 widened to double; their zero low bits make the
+    # generated first-level aggregation map collide on (feature, value, label)
+    # keys, several times slower than the regular hash map.
+    spark.conf.set("spark.sql.codegen.aggregate.map.twolevel.enabled", "false")
