@@ -205,3 +205,24 @@ def to_wide(spark: SparkSession, folder: str) -> DataFrame:
     return runs.join(arrays, "sample_pos", "left").select(
         "sample_pos", "sample_barcode", F.coalesce("values", empty).alias("values")
     )
+
+
+def write_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prepared sample table and cells as CSV with a header, read them back, compare.
+
+    A rerun overwrites what the previous run wrote; it never appends.
+    """
+    import os
+
+    from ..sources.sinks import read_csv, same_rows, write_csv
+
+    s = Study.of(spark, folder)
+    tables = {"prepared_samples": s.subjects(), "prepared_cells": s.prepared_cells()}
+    out = None
+    for name, df in tables.items():
+        path = os.path.join(s.workspace, "exchange", name)
+        write_csv(df, path)
+        back = read_csv(spark, path, df.schema)
+        row = same_rows(df, back).select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "same")
+        out = row if out is None else out.unionByName(row)
+    return out
