@@ -71,18 +71,25 @@ def knn_edges(rows: DataFrame, k: int = 15, key: str = "subject_id", z: str = "z
     )
     kk = k
 
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame(
+            {"a": pd.Series([], dtype=object), "b": pd.Series([], dtype=object), "distance": pd.Series([], dtype=float)}
+        )
+
     def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
         lhs = pdf[pdf["side"] == "L"]
         rhs = pdf[pdf["side"] == "R"]
         same = rhs.empty
         if same:
             rhs = lhs
-        A = np.stack(lhs["v"].to_numpy()) if len(lhs) else np.zeros((0, 0))
-        B = np.stack(rhs["v"].to_numpy()) if len(rhs) else np.zeros((0, 0))
+        if len(lhs) == 0 or len(rhs) == 0:
+            return empty()
+        # Rows of an empty panel are zero-length vectors: every distance is 0
+        # and the nearest others are the smallest ids.
+        A = np.stack([np.asarray(v, dtype=float) for v in lhs["v"]])
+        B = np.stack([np.asarray(v, dtype=float) for v in rhs["v"]])
         ida = lhs["id"].to_numpy()
         idb = rhs["id"].to_numpy()
-        if A.size == 0 or B.size == 0:
-            return pd.DataFrame({"a": [], "b": [], "distance": []})
         d2 = (A * A).sum(1)[:, None] + (B * B).sum(1)[None, :] - 2.0 * A @ B.T
         d = np.sqrt(np.maximum(d2, 0.0))
         out = []
@@ -100,7 +107,7 @@ def knn_edges(rows: DataFrame, k: int = 15, key: str = "subject_id", z: str = "z
         top(d, ida, idb, same)
         if not same:
             top(d.T, idb, ida, False)
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"a": [], "b": [], "distance": []})
+        return pd.concat(out, ignore_index=True) if out else empty()
 
     cand = left.unionByName(right).groupBy("pa", "pb").applyInPandas(nearest, "a string, b string, distance double")
     w = Window.partitionBy("a").orderBy("distance", "b")
