@@ -31,38 +31,46 @@ def kruskal_wallis(cells: DataFrame, labels: DataFrame, n_classes: int | None =
     k = n_classes if n_classes is not None else lab.select("label").distinct().count()
     joined = cells.join(lab, "subject_id", "inner")
     # Map-side combine to (feature, value, label) counts, then one shuffle by
-    # feature: every later aggregate and the rank window are clustered by
-    # feature, so they need no further exchange.
+    # feature.  Everything after is one linear chain over that partitioning:
+    # the (feature, value) and (feature, label) aggregates and the rank window
+    # are all clustered by feature, so the cells are read and shuffled once.
     counted = (
         joined.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c")).repartition("feature")
     )
-    nulls = counted.groupBy("feature").agg(
-        F.sum("c").alias("_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("c"))).alias("n")
-    )
-    per_value = counted.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
+    present = F.col("value").isNotNull()
+    per_value = counted.groupBy("feature", "value").agg(
         F.sum("c").alias("t"), F.collect_list(F.struct("label", "c")).alias("lc")
     )
-    # Mid-rank of a value: rows below it plus (t + 1) / 2, over one feature's
-    # distinct values; each value carries at most one count per label.
+    # Mid-rank of a value: non-null rows below it plus (t + 1) / 2, over one
+    # feature's distinct values (nulls sort first and take no rank); each
+    # value carries at most one count per label.
     w_run = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.withColumn(
-        "mid", F.coalesce(F.sum("t").over(w_run), F.lit(0)).cast("double") + (F.col("t") + 1) / 2.0
-    )
-    tie = ranks.groupBy("feature").agg(
-        F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t").cast("double")).alias("tie"),
-        F.sum("t").alias("_nv"),
+    below = F.coalesce(F.sum(F.when(present, F.col("t"))).over(w_run), F.lit(0))
+    t = F.col("t").cast("double")
+    ranks = per_value.select(
+        "feature",
+        "value",
+        "lc",
+        (below.cast("double") + (F.col("t") + 1) / 2.0).alias("mid"),
+        F.when(present, t * t * t - t).otherwise(F.lit(0.0)).alias("tie"),
+    ).select("feature", "value", "mid", "tie", F.posexplode("lc").alias("i", "e"))
+    per_label = ranks.groupBy("feature", F.col("e.label").alias("label")).agg(
+        F.sum(F.when(present, F.col("e.c") * F.col("mid"))).alias("R"),
+        F.sum(F.when(present, F.col("e.c"))).alias("ng"),
+        F.sum(F.when(~present, F.col("e.c"))).alias("nulls"),
+        # A value's tie term is counted once, on its first label entry.
+        F.sum(F.when(F.col("i") == 0, F.col("tie"))).alias("tie"),
     )
-    per_label = (
-        ranks.select("feature", "mid", F.explode("lc").alias("e"))
-        .groupBy("feature", F.col("e.label").alias("label"))
-        .agg(F.sum(F.col("e.c") * F.col("mid")).alias("R"), F.sum("e.c").alias("ng"))
+    stats = per_label.groupBy("feature").agg(
+        F.sum(F.when(F.col("ng") > 0, F.col("R") * F.col("R") / F.col("ng"))).alias("S"),
+        F.sum("tie").alias("tie"),
+        F.coalesce(F.sum("ng"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls"),
     )
-    sums = per_label.groupBy("feature").agg(F.sum(F.col("R") * F.col("R") / F.col("ng")).alias("S"))
-    N = F.col("_nv").cast("double")
+    N = F.col("n").cast("double")
     h_raw = F.lit(12.0) / (N * (N + 1)) * F.col("S") - 3 * (N + 1)
     denom = F.lit(1.0) - F.col("tie") / (N * N * N - N)
-    stats = nulls.join(tie, "feature", "left").join(sums, "feature", "left")
-    ok = (F.col("_rows") == F.col("n")) & (F.col("n") > 1) & (denom > 0) & F.lit(k > 1)
+    ok = (F.col("nulls") == 0) & (F.col("n") > 1) & (denom > 0) & F.lit(k > 1)
     h = F.when(ok, h_raw / denom)
     out = stats.select("feature", "n", h.alias("statistic"))
     log_p = F.when(F.col("statistic").isNull(), F.lit(0.0)).otherwise(chi2_log_sf(F.col("statistic"), F.lit(max(k - 1, 1))))
