@@ -49,9 +49,13 @@ def _stream_dir(s: Study) -> str:
     return os.path.join(s.workspace, "uploads_stream", fingerprint(s.folder, ("uploaded_profiles",)))
 
 
-def run_uploads(s: Study) -> str:
-    """Process every upload delivered so far; returns the stream's output folder."""
-    out = _stream_dir(s)
+def run_uploads(s: Study, source: str | None = None, out: str | None = None) -> str:
+    """Process every upload delivered so far; returns the stream's output folder.
+
+    ``source`` is a landing folder or file of upload rows (by default the
+    study's ``uploaded_profiles``) and ``out`` the stream's output folder.
+    """
+    out = out or _stream_dir(s)
     panel = s.panel_features()
     scaling = s.scaling()
     model = s.bundle()
@@ -80,8 +84,8 @@ def run_uploads(s: Study) -> str:
                 "upload_id", F.col("rank").cast("int"), "feature", "shap"
             )
 
-    source = upload_source(s.spark, table_path(s.folder, "uploaded_profiles"))
-    run_stream(s.spark, source, out, panel, score, explain)
+    stream = upload_source(s.spark, source or table_path(s.folder, "uploaded_profiles"))
+    run_stream(s.spark, stream, out, panel, score, explain)
     return out
 
 

@@ -24,15 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-PROFILE_SCHEMA = "upload_id bigint, received_at timestamp, names array<string>, vals array<double>"
-STATE_SCHEMA = "received_at timestamp, names array<string>, vals array<double>"
+PROFILE_SCHEMA = "upload_id bigint, received_at timestamp, names array<string>, vals array<double>, blanks array<string>"
+STATE_SCHEMA = "received_at timestamp, names array<string>, vals array<double>, blanks array<string>"
 
 
 def earliest_delivery(key, batches, state):
     """Keep the earliest delivery of an upload; emit its panel values when it changes.
 
     Rows carry ``column_name`` null for columns outside the panel: they still
-    date the delivery but add no value.
+    date the delivery but add no value.  Columns with a value travel as
+    ``names``/``vals`` and present columns with an empty value as ``blanks``,
+    so no array leaving Python holds a null element.
     """
     frames = [b for b in batches if not b.empty]
     if not frames:
@@ -40,25 +42,31 @@ def earliest_delivery(key, batches, state):
     rows = pd.concat(frames, ignore_index=True)
     first = pd.Timestamp(rows["received_at"].min())
     if state.exists:
-        cur_at, cur_names, cur_vals = state.get
+        cur_at, cur_names, cur_vals, cur_blanks = state.get
         cur_at = pd.Timestamp(cur_at)
         if cur_at.tzinfo is None and first.tzinfo is not None:
             cur_at = cur_at.tz_localize(first.tzinfo)
         elif cur_at.tzinfo is not None and first.tzinfo is None:
             cur_at = cur_at.tz_localize(None)
     else:
-        cur_at, cur_names, cur_vals = None, [], []
+        cur_at, cur_names, cur_vals, cur_blanks = None, [], [], []
     if cur_at is not None and first > cur_at:
         return
-    merged = dict(zip(cur_names, cur_vals)) if cur_at is not None and first == cur_at else {}
+    merged = {}
+    if cur_at is not None and first == cur_at:
+        merged = dict(zip(cur_names, cur_vals))
+        merged.update((n, None) for n in cur_blanks or [])
     chosen = rows[rows["received_at"] == first]
     for n, v in zip(chosen["column_name"], chosen["value"]):
         if n is not None and not (isinstance(n, float) and np.isnan(n)):
             merged.setdefault(n, None if pd.isna(v) else float(v))
-    names = list(merged)
+    names = [n for n, v in merged.items() if v is not None]
     vals = [merged[n] for n in names]
-    state.update((first.to_pydatetime(), names, vals))
-    yield pd.DataFrame({"upload_id": [key[0]], "received_at": [first], "names": [names], "vals": [vals]})
+    blanks = [n for n, v in merged.items() if v is None]
+    state.update((first.to_pydatetime(), names, vals, blanks))
+    yield pd.DataFrame(
+        {"upload_id": [key[0]], "received_at": [first], "names": [names], "vals": [vals], "blanks": [blanks]}
+    )
 
 
 def profile_stream(uploads: DataFrame, panel: list[str]) -> DataFrame:
@@ -71,9 +79,16 @@ def profile_stream(uploads: DataFrame, panel: list[str]) -> DataFrame:
         F.when(in_panel, F.col("column_name")).alias("column_name"),
         F.when(in_panel, F.col("value").cast("double")).alias("value"),
     )
-    return rows.groupBy("upload_id").applyInPandasWithState(
+    profiles = rows.groupBy("upload_id").applyInPandasWithState(
         earliest_delivery, PROFILE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+    # ``names`` becomes every present panel column; ``measured`` maps the ones with a value.
+    return profiles.select(
+        "upload_id",
+        "received_at",
+        F.concat("names", "blanks").alias("names"),
+        F.map_from_arrays("names", "vals").alias("measured"),
+    )
 
 
 def check_panel(profiles: DataFrame, panel: list[str]) -> DataFrame:
@@ -91,7 +106,7 @@ def check_panel(profiles: DataFrame, panel: list[str]) -> DataFrame:
 
 def panel_values(panel: list[str]) -> F.Column:
     """The profile's values in panel order (null where absent)."""
-    m = F.map_from_arrays(F.col("names"), F.col("vals"))
+    m = F.col("measured")
     return F.array(*[F.try_element_at(m, F.lit(p)) for p in panel]).cast("array<double>") if panel else F.array().cast("array<double>")
 
 

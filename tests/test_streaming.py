@@ -49,6 +49,8 @@ def test_stream_keeps_earliest_delivery_and_restarts_without_rescoring(spark, tm
         (2, 0, at(11), "u2.csv", "G2", 0.3), (2, 0, at(11), "u2.csv", "g1", 1.0),
         # upload 3: complete, delivered at 12:00
         (3, 0, at(12), "u3.csv", "G1", 2.0), (3, 0, at(12), "u3.csv", "G2", 0.0), (3, 0, at(12), "u3.csv", "G3", 0.0),
+        # upload 5: every panel column present, one of them empty
+        (5, 0, at(12), "u5.csv", "G1", 0.5), (5, 0, at(12), "u5.csv", "G2", None), (5, 0, at(12), "u5.csv", "G3", 0.1),
     ])
     run_stream(spark, upload_source(spark, landing), out, PANEL, score)
     first = {r.upload_id: r for r in latest(spark, os.path.join(out, "results"), ["upload_id"]).collect()}
@@ -56,6 +58,7 @@ def test_stream_keeps_earliest_delivery_and_restarts_without_rescoring(spark, tm
     assert not first[2].accepted and first[2].n_missing == 2 and first[2].first_missing == ["G1", "G3"]
     assert first[2].predicted is None
     assert first[3].predicted == "A"
+    assert first[5].accepted and first[5].n_missing == 0 and first[5].predicted == "A"
 
     deliver(spark, landing, "f2", [
         # upload 1 sent again later: counts once, nothing changes
@@ -68,7 +71,7 @@ def test_stream_keeps_earliest_delivery_and_restarts_without_rescoring(spark, tm
     run_stream(spark, upload_source(spark, landing), out, PANEL, score)
     all_rows = spark.read.parquet(os.path.join(out, "results"))
     per_upload = {r.upload_id: r.n for r in all_rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert per_upload == {1: 1, 2: 1, 3: 2, 4: 1}
+    assert per_upload == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1}
     final = {r.upload_id: r for r in latest(spark, os.path.join(out, "results"), ["upload_id"]).collect()}
     assert final[3].predicted == "B" and final[3].received_at.replace(tzinfo=None) == at(9).replace(tzinfo=None)
     assert final[4].predicted == "B" and abs(sum(final[4].probability) - 1.0) < 1e-12
