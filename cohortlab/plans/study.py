@@ -344,8 +344,18 @@ class Study:
 
             from concurrent.futures import ThreadPoolExecutor
 
+            def part(task) -> DataFrame:
+                # A fold already written by an earlier, interrupted run is read back, not refitted.
+                kind, fold = task
+                name = f"cv_parts/{kind}_{fold}"
+                if not self.done(name):
+                    started = time.time()
+                    run(task).write.mode("overwrite").parquet(self.path(name))
+                    log.info("fold %d of %s fitted and scored in %.1f s", fold, kind, time.time() - started)
+                return self.spark.read.parquet(self.path(name))
+
             with ThreadPoolExecutor(max_workers=8) as pool:
-                parts = list(pool.map(lambda t: _materialise(self, run(t), t), tasks))
+                parts = list(pool.map(part, tasks))
             out = parts[0]
             for p in parts[1:]:
                 out = out.unionByName(p)
@@ -541,14 +551,6 @@ class Study:
         return self.stage("restricted_predictions", build)
 
 
-def _materialise(study: "Study", df: DataFrame, task) -> DataFrame:
-    """Write one fold's predictions and read them back, cutting the fit's lineage."""
-    kind, fold = task
-    path = study.path(f"cv_parts/{kind}_{fold}")
-    df.write.mode("overwrite").parquet(path)
-    return study.spark.read.parquet(path)
-
-
 def save_bundle(study: "Study", model, path: str) -> None:
     """Model, scaling table, label order and panel, side by side, for a later job."""
     model.save(os.path.join(path, "model"))
