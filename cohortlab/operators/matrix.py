@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.readers import clean_value, read_feature_map
@@ -31,10 +31,9 @@ def feature_names(matrix: DataFrame, feature_map: DataFrame) -> DataFrame:
     """
     ids = matrix_features(matrix)
     named = ids.join(small(read_feature_map(feature_map)), "feature_id", "left")
-    per_symbol = named.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("_ids")
-    )
-    named = named.join(per_symbol, "symbol", "left")
+    # Ids sharing the symbol, as a window over the (genome-sized) id table, so
+    # the plan stays one chain and the matrix is scanned once.
+    named = named.withColumn("_ids", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
     feature = (
         F.when(F.col("symbol").isNull(), F.col("feature_id"))
         .when(F.col("_ids") > 1, F.concat_ws(":", "symbol", "feature_id"))

@@ -55,3 +55,15 @@ def test_rank_test_reads_and_shuffles_cells_once(spark, tmp_path):
         for m in re.finditer(r"^Arguments: hashpartitioning\((.*), \d+\)", plan, re.M)
     }
     assert keys == {("feature", "value", "label"), ("feature",)}
+
+
+def test_feature_naming_scans_the_matrix_once(spark, sf001):
+    from cohortlab.operators.matrix import feature_names
+
+    m = spark.read.parquet(os.path.join(sf001, "expr_matrix.parquet"))
+    fm = spark.read.parquet(os.path.join(sf001, "feature_map.parquet"))
+    out = feature_names(m, fm)
+    out.collect()
+    # One scan node each for the matrix and the map in the final plan tree.
+    final = plan_of(out).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 2
