@@ -188,6 +188,10 @@ def _group(rows, weight) -> dict[int, dict[int, dict]]:
     return trees
 
 
+# Output rows of attributions built per pandas frame in a task.
+OUTPUT_ROWS = 200_000
+
+
 def attributions(
     rows: DataFrame,
     model: FittedModel,
@@ -215,42 +219,47 @@ def attributions(
 
     def run(batches):
         per, labs, nfeat, kind = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = np.array([np.nan_to_num(np.asarray(v, dtype=float)) if v is not None else np.zeros(nfeat) for v in pdf[z]])
-            X = X.reshape(len(pdf), nfeat)
-            out_rows = []
-            summ = []
-            for c, trees in per:
-                classes = range(len(labs)) if c < 0 else [c]
-                ncls = len(labs) if c < 0 else 1
-                phi = np.zeros((len(pdf), nfeat, ncls))
-                outv = np.zeros((len(pdf), ncls))
-                base = np.zeros(ncls)
-                for t in trees:
-                    p, o = tree_phi(t, X, nfeat)
-                    phi += p
-                    outv += o
-                    base += t["expected"]
-                for j, cc in enumerate(classes):
-                    lab = labs[cc]
-                    frame = pd.DataFrame(
-                        {
-                            key: np.repeat(pdf[key].to_numpy(), nfeat),
-                            "feature": np.tile(np.array(feat_names, dtype=object), len(pdf)),
-                            "class": lab,
-                            "shap": phi[:, :, j].reshape(-1),
-                        }
-                    )
-                    out_rows.append(frame)
-                    summ.append(
-                        pd.DataFrame({key: pdf[key].to_numpy(), "class": lab, "base": base[j], "output": outv[:, j]})
-                    )
-            if out_rows:
-                yield pd.concat(out_rows, ignore_index=True).assign(kind="shap", base=np.nan, output=np.nan)
-            if summ:
-                yield pd.concat(summ, ignore_index=True).assign(kind="total", feature=None, shap=np.nan)
+        # Each input row yields features x classes output rows; slice the batch
+        # so one output frame stays near OUTPUT_ROWS whatever the batch size.
+        step = max(1, OUTPUT_ROWS // max(1, nfeat * len(labs)))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                yield from explain_slice(batch.iloc[start : start + step], per, labs, nfeat)
+
+    def explain_slice(pdf, per, labs, nfeat):
+        X = np.array([np.nan_to_num(np.asarray(v, dtype=float)) if v is not None else np.zeros(nfeat) for v in pdf[z]])
+        X = X.reshape(len(pdf), nfeat)
+        out_rows = []
+        summ = []
+        for c, trees in per:
+            classes = range(len(labs)) if c < 0 else [c]
+            ncls = len(labs) if c < 0 else 1
+            phi = np.zeros((len(pdf), nfeat, ncls))
+            outv = np.zeros((len(pdf), ncls))
+            base = np.zeros(ncls)
+            for t in trees:
+                p, o = tree_phi(t, X, nfeat)
+                phi += p
+                outv += o
+                base += t["expected"]
+            for j, cc in enumerate(classes):
+                lab = labs[cc]
+                frame = pd.DataFrame(
+                    {
+                        key: np.repeat(pdf[key].to_numpy(), nfeat),
+                        "feature": np.tile(np.array(feat_names, dtype=object), len(pdf)),
+                        "class": lab,
+                        "shap": phi[:, :, j].reshape(-1),
+                    }
+                )
+                out_rows.append(frame)
+                summ.append(
+                    pd.DataFrame({key: pdf[key].to_numpy(), "class": lab, "base": base[j], "output": outv[:, j]})
+                )
+        if out_rows:
+            yield pd.concat(out_rows, ignore_index=True).assign(kind="shap", base=np.nan, output=np.nan)
+        if summ:
+            yield pd.concat(summ, ignore_index=True).assign(kind="total", feature=None, shap=np.nan)
 
     schema = f"{key} string, feature string, class string, shap double, kind string, base double, output double"
     return rows.select(key, z).mapInPandas(run, schema)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators import explain as explain_module
 from cohortlab.operators.explain import TreeTables, attributions, split_outputs, tree_phi
 from cohortlab.operators.models import fit_model, to_features
 from cohortlab.plans.study import StudyParams
@@ -71,7 +72,10 @@ def test_tree_kernel_matches_brute_force_shapley():
             assert out[r, 0] == pytest.approx(expected_value(nodes, X[r], set(range(m))), abs=1e-12)
 
 
-def test_boosted_attributions_add_up_to_margins(spark, tmp_path):
+@pytest.mark.parametrize("output_rows", [200_000, 7])
+def test_boosted_attributions_add_up_to_margins(spark, tmp_path, monkeypatch, output_rows):
+    # A tiny output bound makes every task attribute its batch in many slices.
+    monkeypatch.setattr(explain_module, "OUTPUT_ROWS", output_rows)
     rng = np.random.default_rng(11)
     # Made-up training rows: three classes separated by the first two features.
     rows = []
@@ -93,6 +97,7 @@ def test_boosted_attributions_add_up_to_margins(spark, tmp_path):
     margins = margins.withColumn("class", F.element_at(F.array(*[F.lit(x) for x in "abc"]), F.col("c") + 1))
     joined = totals.join(sums, ["subject_id", "class"]).join(margins, ["subject_id", "class"]).collect()
     assert len(joined) == 270
+    assert shap.count() == 90 * 4 * 3
     for r in joined:
         assert r.base + r.s == pytest.approx(r.output, abs=1e-9)
         assert r.output == pytest.approx(r.margin, abs=1e-6)
