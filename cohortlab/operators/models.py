@@ -26,9 +26,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.storage import has_text, read_text, write_text
+
 MODEL_ORDER = ("majority_baseline", "logistic_regression", "random_forest", "boosted_trees")
 TREE_MODELS = ("random_forest", "boosted_trees")
 
@@ -98,19 +100,21 @@ class FittedModel:
 
     # -- persistence ------------------------------------------------------
     def save(self, path: str) -> None:
+        """Save the parts, then the metadata (``model.json``), which marks the model complete."""
         meta = {"kind": self.kind, "labels": self.labels, "n_features": self.n_features, "constant": self.constant}
         for i, m in enumerate(self.parts):
             if m is not None:
                 m.write().overwrite().save(os.path.join(path, f"part_{i}"))
         meta["parts"] = [m is not None for m in self.parts]
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "model.json"), "w") as fh:
-            json.dump(meta, fh)
+        write_text(SparkSession.active(), os.path.join(path, "model.json"), json.dumps(meta))
+
+    @staticmethod
+    def saved(spark: SparkSession, path: str) -> bool:
+        return has_text(spark, os.path.join(path, "model.json"))
 
     @classmethod
     def load(cls, path: str) -> "FittedModel":
-        with open(os.path.join(path, "model.json")) as fh:
-            meta = json.load(fh)
+        meta = json.loads(read_text(SparkSession.active(), os.path.join(path, "model.json")))
         loader = {
             "logistic_regression": LogisticRegressionModel,
             "random_forest": RandomForestClassificationModel,

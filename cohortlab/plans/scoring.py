@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded
 from ..operators.models import to_features
+from ..sources.storage import exists, is_dir
 from ..sources.tables import fingerprint, table_path
 from ..streaming.uploads import latest, run_stream
 from .study import Study
@@ -39,14 +40,14 @@ def upload_source(spark: SparkSession, path: str) -> DataFrame:
     on its own name in its folder, so sibling tables are not picked up.
     """
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
     return reader.option("basePath", folder).parquet(os.path.join(folder, f"[{name[0]}]{name[1:]}"))
 
 
 def _stream_dir(s: Study) -> str:
-    return os.path.join(s.workspace, "uploads_stream", fingerprint(s.folder, ("uploaded_profiles",)))
+    return os.path.join(s.workspace, "uploads_stream", fingerprint(s.spark, s.folder, ("uploaded_profiles",)))
 
 
 def run_uploads(s: Study, source: str | None = None, out: str | None = None) -> str:
@@ -129,7 +130,7 @@ def top_local_attributions(spark: SparkSession, folder: str) -> DataFrame:
     out = run_uploads(s)
     res = latest(spark, os.path.join(out, "results"), ["upload_id"])
     local_path = os.path.join(out, "local")
-    if res is None or not os.path.exists(local_path):
+    if res is None or not exists(spark, local_path):
         return spark.createDataFrame([], "upload_id bigint, rank int, feature string, shap double")
     last = res.select("upload_id", "batch")
     local = spark.read.parquet(local_path)

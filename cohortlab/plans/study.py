@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import tune, work_root
+from ..sources.storage import absolute, exists, has_text, read_text, write_text
 from ..sources.tables import EXTERNAL_TABLES, PRIMARY_TABLES, fingerprint, read_table, table_path
 
 
@@ -63,8 +64,8 @@ class Study:
         self.folder = folder
         self.params = params or StudyParams()
         tune(spark)
-        names = tuple(n for n in PRIMARY_TABLES + EXTERNAL_TABLES + ("signature_genes",) if os.path.exists(table_path(folder, n)))
-        key = fingerprint(folder, names) + "-" + self.params.digest()
+        names = tuple(n for n in PRIMARY_TABLES + EXTERNAL_TABLES + ("signature_genes",) if exists(spark, table_path(folder, n)))
+        key = fingerprint(spark, folder, names) + "-" + self.params.digest()
         self.workspace = os.path.join(work_root(spark), "cohortlab", key)
         self._memo: dict[str, DataFrame] = {}
         self._values: dict[str, dict] = {}
@@ -73,7 +74,7 @@ class Study:
     def of(cls, spark: SparkSession, folder: str, params: StudyParams | None = None) -> "Study":
         """The study run of ``folder`` in this session, created once."""
         p = params or StudyParams()
-        k = (spark.sparkContext.applicationId, os.path.abspath(folder), p)
+        k = (spark.sparkContext.applicationId, absolute(folder), p)
         if k not in _RUNS:
             _RUNS[k] = cls(spark, folder, p)
         return _RUNS[k]
@@ -83,13 +84,13 @@ class Study:
         return read_table(self.spark, self.folder, name)
 
     def has_table(self, name: str) -> bool:
-        return os.path.exists(table_path(self.folder, name))
+        return exists(self.spark, table_path(self.folder, name))
 
     def path(self, name: str) -> str:
         return os.path.join(self.workspace, name)
 
     def done(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.path(name), "_SUCCESS"))
+        return exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build, write and read back a stage table, or read the one already written."""
@@ -108,15 +109,9 @@ class Study:
         p = self.path(name) + ".json"
         if name in self._values:
             return self._values[name]
-        if not os.path.exists(p):
-            rec = build()
-            os.makedirs(os.path.dirname(p), exist_ok=True)
-            tmp = p + ".tmp"
-            with open(tmp, "w") as fh:
-                json.dump(rec, fh)
-            os.replace(tmp, p)
-        with open(p) as fh:
-            rec = json.load(fh)
+        if not has_text(self.spark, p):
+            write_text(self.spark, p, json.dumps(build()))
+        rec = json.loads(read_text(self.spark, p))
         self._values[name] = rec
         return rec
 
@@ -396,7 +391,7 @@ class Study:
         key = f"bundle_obj_{kind}"
         if key in self._values:
             return self._values[key]
-        if not os.path.exists(os.path.join(path, "model", "model.json")):
+        if not FittedModel.saved(self.spark, os.path.join(path, "model")):
             from ..operators.models import training_rows
 
             rows = training_rows(self.model_rows(self.design().where(F.col("split") == "train")).select("features", "code"))
@@ -497,16 +492,17 @@ class Study:
         if key in self._values:
             return self._values[key]
         path = self.path("bundle_restricted")
-        if not os.path.exists(os.path.join(path, "model", "model.json")):
+        if not FittedModel.saved(self.spark, os.path.join(path, "model")):
             rows = training_rows(self.restricted_rows("train").select("features", "code"))
             model = fit_model("boosted_trees", rows, self.class_labels(), len(self.shared_features()), self.params)
             rows.unpersist()
-            model.save(os.path.join(path, "model"))
             self.restricted_scaling().table(self.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
             self.restricted_panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
             self.spark.createDataFrame(
                 [(lab, i) for i, lab in enumerate(self.class_labels())], "label string, code int"
             ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
+            # The model goes last: its metadata marks the bundle complete.
+            model.save(os.path.join(path, "model"))
         model = FittedModel.load(os.path.join(path, "model"))
         self._values[key] = model
         return model
@@ -552,13 +548,16 @@ class Study:
 
 
 def save_bundle(study: "Study", model, path: str) -> None:
-    """Model, scaling table, label order and panel, side by side, for a later job."""
-    model.save(os.path.join(path, "model"))
+    """Model, scaling table, label order and panel, side by side, for a later job.
+
+    The model goes last: its metadata marks the bundle complete.
+    """
     study.scaling().table(study.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
     study.spark.createDataFrame(
         [(lab, i) for i, lab in enumerate(study.class_labels())], "label string, code int"
     ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
     study.panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
+    model.save(os.path.join(path, "model"))
 
 
 def _explain_methods():

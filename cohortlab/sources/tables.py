@@ -19,17 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def fingerprint(folder: str, names: tuple[str, ...]) -> str:
+def fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:
     """A short digest of the input files, so stage tables follow their inputs."""
     import hashlib
 
-    h = hashlib.sha1(os.path.abspath(folder).encode())
+    from .storage import absolute, exists, files_digest
+
+    h = hashlib.sha1(absolute(folder).encode())
     for name in names:
         path = table_path(folder, name)
-        for root, _dirs, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
-            for f in sorted(files):
-                p = os.path.join(root, f)
-                if os.path.exists(p):
-                    st = os.stat(p)
-                    h.update(f"{p}:{st.st_size}:{st.st_mtime_ns}".encode())
+        if exists(spark, path):
+            h.update(f"{name}:{files_digest(spark, path)}".encode())
     return h.hexdigest()[:16]

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..sources.storage import exists
+
 PROFILE_SCHEMA = "upload_id bigint, received_at timestamp, names array<string>, vals array<double>, blanks array<string>"
 STATE_SCHEMA = "received_at timestamp, names array<string>, vals array<double>, blanks array<string>"
 
@@ -157,7 +159,7 @@ def run_stream(
 
 def latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame | None:
     """Rows of the newest batch per key from a batch-partitioned result folder."""
-    if not os.path.exists(path):
+    if not exists(spark, path):
         return None
     df = spark.read.parquet(path)
     w = Window.partitionBy(*key)
