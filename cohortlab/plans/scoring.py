@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded
 from ..operators.models import to_features
-from ..sources.storage import exists, is_dir
-from ..sources.tables import fingerprint, table_path
+from ..sources.storage import absolute, exists, is_dir
+from ..sources.tables import table_path
 from ..streaming.uploads import latest, run_stream
 from .study import Study
 
@@ -46,8 +47,10 @@ def upload_source(spark: SparkSession, path: str) -> DataFrame:
     return reader.option("basePath", folder).parquet(os.path.join(folder, f"[{name[0]}]{name[1:]}"))
 
 
-def _stream_dir(s: Study) -> str:
-    return os.path.join(s.workspace, "uploads_stream", fingerprint(s.spark, s.folder, ("uploaded_profiles",)))
+def _stream_dir(s: Study, source: str) -> str:
+    """Output folder of the stream over ``source``: keyed by its path, not its contents,
+    so files delivered later continue the same stream from its checkpoint."""
+    return os.path.join(s.workspace, "uploads_stream", hashlib.sha1(absolute(source).encode()).hexdigest()[:16])
 
 
 def run_uploads(s: Study, source: str | None = None, out: str | None = None) -> str:
@@ -56,7 +59,8 @@ def run_uploads(s: Study, source: str | None = None, out: str | None = None) ->
     ``source`` is a landing folder or file of upload rows (by default the
     study's ``uploaded_profiles``) and ``out`` the stream's output folder.
     """
-    out = out or _stream_dir(s)
+    source = source or table_path(s.folder, "uploaded_profiles")
+    out = out or _stream_dir(s, source)
     panel = s.panel_features()
     scaling = s.scaling()
     model = s.bundle()
@@ -85,7 +89,7 @@ def run_uploads(s: Study, source: str | None = None, out: str | None = None) ->
                 "upload_id", F.col("rank").cast("int"), "feature", "shap"
             )
 
-    stream = upload_source(s.spark, source or table_path(s.folder, "uploaded_profiles"))
+    stream = upload_source(s.spark, source)
     run_stream(s.spark, stream, out, panel, score, explain)
     return out
 
