@@ -67,3 +67,35 @@ def test_fuzzy_weights_sum_to_log2_k(spark):
     g = symmetric_graph(w)
     assert g.where(F.col("a") >= F.col("b")).count() == 0
     assert g.agg(F.max("weight")).first()[0] <= 1.0
+
+
+def test_layout_keeps_neighbours_together(spark, tmp_path):
+    from cohortlab.operators.embedding import layout, pca_2d
+
+    rng = np.random.default_rng(5)
+    centres = rng.normal(scale=6.0, size=(3, 5))
+    ids, vecs, cluster = [], [], {}
+    for c in range(3):
+        for i in range(12):
+            sid = f"c{c}_{i:02d}"
+            ids.append(sid)
+            vecs.append((centres[c] + rng.normal(scale=0.5, size=5)).tolist())
+            cluster[sid] = c
+    rows = rows_df(spark, ids, vecs)
+    graph = symmetric_graph(fuzzy_weights(knn_edges(rows, k=5), k=5))
+    coords, _ = pca_2d(rows)
+    start = coords.select(F.col("subject_id").alias("id"), "x", "y")
+
+    def write_back(df, epoch):
+        path = str(tmp_path / f"epoch_{epoch}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    final = layout(start, graph, 15, write_back, seed=1)
+    pts = {r.id: (r.x, r.y) for r in final.collect()}
+    assert set(pts) == set(ids) and all(np.isfinite(v).all() for v in pts.values())
+    same = 0
+    for a in ids:
+        near = sorted((np.hypot(pts[a][0] - pts[b][0], pts[a][1] - pts[b][1]), b) for b in ids if b != a)[:5]
+        same += sum(cluster[b] == cluster[a] for _, b in near)
+    assert same / (5 * len(ids)) >= 0.9
