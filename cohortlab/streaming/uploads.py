@@ -27,6 +27,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..sources.storage import exists
 
 PROFILE_SCHEMA = "upload_id bigint, received_at timestamp, names array<string>, vals array<double>, blanks array<string>"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SCHEMA = "received_at timestamp, names array<string>, vals array<double>, blanks array<string>"
 
 
@@ -125,6 +127,10 @@ def run_stream(
     ``score`` adds ``predicted`` and ``probability`` to rows with ``values``;
     ``explain`` (optional) returns ``upload_id, rank, feature, shap`` rows.
     """
+    # Per-upload state is kept for good (a re-send may come at any time), so it
+    # lives in RocksDB, off the executors' heaps, unless the session chose a store.
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)
     profiles = profile_stream(source, panel)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

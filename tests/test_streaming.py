@@ -78,3 +78,6 @@ def test_stream_keeps_earliest_delivery_and_restarts_without_rescoring(spark, tm
     assert final[1].received_at.replace(tzinfo=None) == at(10).replace(tzinfo=None)
     rejected = spark.read.parquet(os.path.join(out, "rejected")).select("upload_id").distinct().collect()
     assert [r.upload_id for r in rejected] == [2]
+    # The per-upload state lives in RocksDB; the offset log records the store of the stream.
+    with open(os.path.join(out, "checkpoint", "offsets", "0")) as fh:
+        assert "RocksDBStateStoreProvider" in fh.read()
