@@ -41,28 +41,49 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text record as a one-file folder; it is complete once ``_SUCCESS`` exists."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write a small text record; it appears complete or not at all.
+
+    The bytes go to a temporary name that is then renamed, so a reader that
+    finds ``path`` finds the whole record.
+    """
+    fs, p = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        fs.delete(p, True)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    return spark.read.text(path, wholetext=True).first()[0]
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def has_text(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/_SUCCESS")
+    return exists(spark, path)
 
 
-def files_digest(spark: SparkSession, path: str) -> int:
-    """Order-free digest of the data files under ``path`` (name, size, modification time).
+def files_digest(spark: SparkSession, paths: list[str]) -> int:
+    """Order-free digest of the data files under ``paths`` (name, size, modification time).
 
-    The listing is a Spark scan of file metadata only (file contents are not
-    read), so it runs the same on a local folder and on a distributed store.
+    The listing is one Spark scan of file metadata only (file contents are
+    not read), so it runs the same on a local folder and on a distributed store.
     """
+    if not paths:
+        return 0
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(path)
+        .load(paths)
         .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
     )
     row = listing.agg(F.bit_xor("h").alias("d")).first()

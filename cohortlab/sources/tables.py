@@ -26,8 +26,7 @@ def fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str
     from .storage import absolute, exists, files_digest
 
     h = hashlib.sha1(absolute(folder).encode())
-    for name in names:
-        path = table_path(folder, name)
-        if exists(spark, path):
-            h.update(f"{name}:{files_digest(spark, path)}".encode())
+    present = [n for n in names if exists(spark, table_path(folder, n))]
+    h.update(",".join(present).encode())
+    h.update(str(files_digest(spark, [table_path(folder, n) for n in present])).encode())
     return h.hexdigest()[:16]

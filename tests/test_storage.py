@@ -11,7 +11,7 @@ def test_records_round_trip_through_uris(spark, tmp_path):
     uri = "file://" + str(tmp_path / "work" / "counts.json")
     assert not has_text(spark, uri)
     write_text(spark, uri, json.dumps({"n": 3, "names": ["a", "b"]}))
-    assert has_text(spark, uri) and is_dir(spark, uri)
+    assert has_text(spark, uri) and not is_dir(spark, uri)
     assert json.loads(read_text(spark, uri)) == {"n": 3, "names": ["a", "b"]}
     write_text(spark, uri, json.dumps({"n": 4}))
     assert json.loads(read_text(spark, uri)) == {"n": 4}
@@ -24,7 +24,7 @@ def test_fingerprint_follows_the_input_files(spark, tmp_path):
     assert first == fingerprint(spark, folder, ("clinical",))
     spark.createDataFrame([(2, "b")], "k int, v string").write.mode("append").parquet(os.path.join(folder, "clinical.parquet"))
     assert fingerprint(spark, folder, ("clinical",)) != first
-    assert files_digest(spark, os.path.join(folder, "clinical.parquet")) != 0
+    assert files_digest(spark, [os.path.join(folder, "clinical.parquet")]) != 0
     assert exists(spark, os.path.join(folder, "clinical.parquet")) and not exists(spark, os.path.join(folder, "labels.parquet"))
 
 
