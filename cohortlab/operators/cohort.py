@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.barcodes import is_primary_tumour, subject_id
-from .joins import small
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -195,8 +194,8 @@ def attrition(matrix: DataFrame, clinical: DataFrame, survival: DataFrame, label
     has_label = labels_by_subject(labels).select("subject_id", F.lit(True).alias("_lab"))
     flagged = (
         runs.withColumn("_prim", is_primary_tumour("sample_barcode"))
-        .join(small(has_clin), "sample_barcode", "left")
-        .join(small(has_label), "subject_id", "left")
+        .join(has_clin, "sample_barcode", "left")
+        .join(has_label, "subject_id", "left")
     )
     ok_clin = F.col("_prim") & F.col("_clin").isNotNull()
     ok_lab = ok_clin & F.col("_lab").isNotNull()

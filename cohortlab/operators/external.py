@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import EXTERNAL_SUBTYPE_LABELS, event_flag, harmonise
-from .joins import bounded, small
+from .joins import bounded
 from .matrix import collapse_probes
 
 
@@ -32,15 +32,10 @@ def collapsed_cells(probes: DataFrame) -> DataFrame:
     return collapse_probes(read_annotated_matrix(probes))
 
 
-def kept_external(samples: DataFrame) -> DataFrame:
-    """Samples with a training label (the recoding excludes the rest)."""
-    return samples.where(F.col("label").isNotNull())
-
-
 def panel_coverage(panel: DataFrame, symbols: DataFrame) -> DataFrame:
     """Panel features present among ``symbols`` (exact match), in rank order."""
     present = symbols.select(F.col("feature").alias("_s")).where(F.col("_s").isNotNull()).distinct()
-    flagged = panel.join(small(present), panel["feature"] == present["_s"], "left")
+    flagged = panel.join(present, panel["feature"] == present["_s"], "left")
     return flagged.select("feature", F.col("rank").cast("int"), F.col("_s").isNotNull().alias("present"))
 
 

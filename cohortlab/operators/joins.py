@@ -1,28 +1,15 @@
-"""Join helpers: broadcast only a side whose size has been checked."""
+"""Join helper: a broadcast hint for sides that can't grow with the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows below which a dimension side is shipped to every task.
-BROADCAST_ROWS = 200_000
 
+def bounded(df: DataFrame) -> DataFrame:
+    """Broadcast a side whose size is bounded by construction (a capped panel, K classes).
 
-def fits(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is checked to be small.
-
-    Beyond the bound no hint is given, so the planner (with adaptive
-    execution) picks a shuffle join instead.
+    Other sides carry no hint: the planner and adaptive execution choose by
+    their measured size.
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
-def bounded(df: DataFrame) -> DataFrame:
-    """Broadcast a side whose size is bounded by construction (a capped panel, K classes)."""
     return F.broadcast(df)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.readers import clean_value, read_feature_map
-from .joins import bounded, small
+from .joins import bounded
 
 
 def matrix_features(matrix: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def feature_names(matrix: DataFrame, feature_map: DataFrame) -> DataFrame:
     Returns ``feature_id, feature_pos, symbol, feature, mapped``.
     """
     ids = matrix_features(matrix)
-    named = ids.join(small(read_feature_map(feature_map)), "feature_id", "left")
+    named = ids.join(read_feature_map(feature_map), "feature_id", "left")
     # Ids sharing the symbol, as a window over the (genome-sized) id table, so
     # the plan stays one chain and the matrix is scanned once.
     named = named.withColumn("_ids", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
@@ -47,10 +47,9 @@ def feature_names(matrix: DataFrame, feature_map: DataFrame) -> DataFrame:
 def primary_cells(matrix: DataFrame, names: DataFrame) -> DataFrame:
     """Canonical cells: one row per (run, named feature); repeated feature rows left out.
 
-    ``names`` has one row per feature id, bounded by the genome, and is
-    broadcast after a size check.
+    ``names`` has one row per feature id, bounded by the genome.
     """
-    return matrix.join(small(names.select("feature_id", "feature_pos", "feature")), ["feature_id", "feature_pos"], "inner").select(
+    return matrix.join(names.select("feature_id", "feature_pos", "feature"), ["feature_id", "feature_pos"], "inner").select(
         F.col("sample_pos").cast("bigint").alias("sample_pos"),
         "feature",
         "sample_barcode",
@@ -61,7 +60,7 @@ def primary_cells(matrix: DataFrame, names: DataFrame) -> DataFrame:
 
 def quarantined_rows(matrix: DataFrame, names: DataFrame) -> DataFrame:
     """Matrix rows of an id that repeats on a later file row; they are set aside."""
-    return matrix.join(small(names.select("feature_id", "feature_pos")), ["feature_id", "feature_pos"], "left_anti")
+    return matrix.join(names.select("feature_id", "feature_pos"), ["feature_id", "feature_pos"], "left_anti")
 
 
 def unmapped_ids(names: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def duplicate_audit(matrix: DataFrame, feature_map: DataFrame, probes: DataFrame
     """Repeated feature names in three places: primary ids, primary symbols, external symbols."""
     rows = matrix.select("feature_pos", "feature_id").distinct()
     ids = matrix.select("feature_id").distinct()
-    symbols = ids.join(small(read_feature_map(feature_map)), "feature_id", "inner")
+    symbols = ids.join(read_feature_map(feature_map), "feature_id", "inner")
     probe_rows = probes.select("probe_pos", "Hugo_Symbol").distinct()
     return (
         name_audit(rows, "primary_ids", "feature_id")

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -41,9 +43,11 @@ def to_features(z: F.Column | str) -> F.Column:
 
 
 def encode(labels: list[str], col: str = "label") -> F.Column:
-    """Label to code 0..K-1 in sorted order; an unseen label gives null."""
+    """Label to code 0..K-1 in sorted order; null stays null, an unseen label is an error."""
     lookup = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
-    return F.try_element_at(lookup, F.col(col))
+    code = F.try_element_at(lookup, F.col(col))
+    unseen = F.raise_error(F.concat(F.lit("label outside the training classes: "), F.col(col)))
+    return F.when(F.col(col).isNotNull() & code.isNull(), unseen.cast("int")).otherwise(code)
 
 
 def decode(labels: list[str], code: F.Column) -> F.Column:
@@ -127,19 +131,19 @@ class FittedModel:
         return cls(meta["kind"], meta["labels"], meta["n_features"], parts, meta["constant"])
 
 
-ROWS_PER_PARTITION = 100_000
+@contextmanager
+def training_rows(rows: DataFrame, partitions: int, key: str = "subject_id") -> Iterator[DataFrame]:
+    """Training rows, cached while the block runs and laid out alike whatever their number.
 
-
-def training_rows(rows: DataFrame) -> DataFrame:
-    """Cache training rows in as many partitions as their size needs.
-
-    Iterative fitting runs one job per step; a small training set in one
-    cached partition keeps each step cheap, while a large one is spread at
-    about ``ROWS_PER_PARTITION`` rows per task.
+    Rows are placed by the hash of their key and sorted by it.  Seeded fits draw
+    by partition, so the same rows give the same model however they were
+    partitioned before.
     """
-    n = rows.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return rows.repartition(parts).persist() if parts > 1 else rows.coalesce(1).persist()
+    placed = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
 
 
 def class_priors(train: DataFrame, k: int) -> list[float]:
@@ -188,7 +192,6 @@ def fit_model(kind: str, train: DataFrame, labels: list[str], n_features: int, p
         return FittedModel(kind, labels, n_features, [est.fit(data)])
     if kind == "boosted_trees":
         present = {r.code for r in train.select("code").distinct().collect()}
-        data = data.persist()
 
         def one(c: int):
             if c not in present:
@@ -207,6 +210,5 @@ def fit_model(kind: str, train: DataFrame, labels: list[str], n_features: int, p
 
         with ThreadPoolExecutor(max_workers=k) as pool:
             parts = list(pool.map(one, range(k)))
-        data.unpersist()
         return FittedModel(kind, labels, n_features, parts)
     raise ValueError(f"unknown model kind {kind!r}")

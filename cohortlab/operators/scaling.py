@@ -33,17 +33,6 @@ class Scaling:
         std = [by_pos[i].std if i in by_pos else None for i in range(len(features))]
         return cls(list(features), mean, std)
 
-    @classmethod
-    def fit_long(cls, cells: DataFrame, features: list[str]) -> "Scaling":
-        """Learn moments from long ``feature, value`` cells."""
-        rows = cells.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")).collect()
-        by = {r.feature: r for r in rows}
-        return cls(
-            list(features),
-            [by[f].mean if f in by else None for f in features],
-            [by[f].std if f in by else None for f in features],
-        )
-
     def z(self, values: F.Column | str = "values") -> F.Column:
         """z = (v - mean) / std; 0 where std is 0; null cells (or unknown moments) stay null."""
         col = F.col(values) if isinstance(values, str) else values
@@ -71,20 +60,18 @@ class Scaling:
         return cls([r.feature for r in rows], [r.mean for r in rows], [r.std for r in rows])
 
 
-def zscore_long(cells: DataFrame, key: str = "feature") -> DataFrame:
+def moments(cells: DataFrame, key: str = "feature") -> DataFrame:
+    """Mean and population deviation per feature."""
+    return cells.groupBy(key).agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
+
+
+def zscore_long(cells: DataFrame, by: DataFrame | None = None, key: str = "feature") -> DataFrame:
     """Standardise long cells per feature with that table's own moments.
 
-    z is null for a null value and 0 where the deviation is 0.  The moments
-    table has one row per feature and is joined back by key.
+    z is null for a null value and 0 where the deviation is 0.  ``by`` holds
+    the output of :func:`moments`, if it is already written.
     """
-    moments = cells.groupBy(key).agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
     z = F.when(F.col("value").isNull(), F.lit(None).cast("double")).when(F.col("_std") == 0, F.lit(0.0)).otherwise(
         (F.col("value") - F.col("_mean")) / F.col("_std")
     )
-    return cells.join(moments, key, "inner").withColumn("z", z).drop("_mean", "_std")
-
-
-def fill_zero(values: F.Column | str) -> F.Column:
-    """Missing entries of a z array become 0, the training mean."""
-    col = F.col(values) if isinstance(values, str) else values
-    return F.transform(col, lambda x: F.coalesce(x, F.lit(0.0)))
+    return cells.join(moments(cells, key) if by is None else by, key, "inner").withColumn("z", z).drop("_mean", "_std")

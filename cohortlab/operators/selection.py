@@ -18,18 +18,17 @@ from pyspark.sql import functions as F
 from ..functions.stats import LN10, chi2_log_sf
 
 
-def kruskal_wallis(cells: DataFrame, labels: DataFrame, n_classes: int | None = None) -> DataFrame:
+def kruskal_wallis(cells: DataFrame, labels: DataFrame | None, n_classes: int | None = None) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H of each feature across labels.
 
     ``cells``: ``subject_id, feature, value`` (training rows);
-    ``labels``: ``subject_id, label``.  K is the number of labels among
+    ``labels``: ``subject_id, label``, or None when the cells carry ``label``.  K is the number of labels among
     ``labels`` unless given.  A feature with a null value (or a missing cell)
     among the rows, or a degenerate one, gets H null and p = 1.
     Returns ``feature, n, statistic, p_value, log10_p``.
     """
-    lab = labels.select("subject_id", "label")
-    k = n_classes if n_classes is not None else lab.select("label").distinct().count()
-    joined = cells.join(lab, "subject_id", "inner")
+    joined = cells if labels is None else cells.join(labels.select("subject_id", "label"), "subject_id", "inner")
+    k = n_classes if n_classes is not None else (cells if labels is None else labels).select("label").distinct().count()
     # Map-side combine to (feature, value, label) counts, then one shuffle by
     # feature.  Everything after is one linear chain over that partitioning:
     # the (feature, value) and (feature, label) aggregates and the rank window

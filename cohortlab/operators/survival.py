@@ -61,6 +61,27 @@ def kaplan_meier(df: DataFrame, group: str = "label", time: str = "duration", ev
     )
 
 
+TIME_RANGES = 256
+
+
+def at_risk(times: DataFrame, counts: list[str], out: list[str]) -> DataFrame:
+    """Sums of ``counts`` over each row's time and all later ones.
+
+    Times are cut into ranges; rows are summed within their range and the
+    totals of later ranges added, so no task holds all times.
+    """
+    top = times.agg(F.max("time")).first()[0] or 1.0
+    ranged = times.withColumn("_range", F.floor(F.col("time") / F.lit(float(top)) * TIME_RANGES))
+    totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_{c}") for c in counts])
+    after = Window.partitionBy(F.lit(0)).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    later = totals.select("_range", *[F.coalesce(F.sum(f"_{c}").over(after), F.lit(0)).alias(f"_{c}") for c in counts])
+    within = Window.partitionBy("_range").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.join(later, "_range")
+    for c, o in zip(counts, out, strict=True):
+        summed = summed.withColumn(o, (F.sum(c).over(within) + F.col(f"_{c}")).cast("double"))
+    return summed.drop("_range", *[f"_{c}" for c in counts])
+
+
 def log_rank_parts(df: DataFrame, groups: list, group: str = "label", time: str = "duration", event: str = "event") -> DataFrame:
     """Observed-minus-expected and covariance sums of the log-rank test, as one row.
 
@@ -84,10 +105,7 @@ def log_rank_parts(df: DataFrame, groups: list, group: str = "label", time: str
         wide = wide.withColumn(f"m{i}", F.coalesce(F.col(f"m{i}"), F.lit(0))).withColumn(
             f"d{i}", F.coalesce(F.col(f"d{i}"), F.lit(0))
         )
-    # One row per distinct time: a bounded table, ordered in one window.
-    w_rev = Window.orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for i in range(k):
-        wide = wide.withColumn(f"n{i}", F.sum(f"m{i}").over(w_rev).cast("double"))
+    wide = at_risk(wide, [f"m{i}" for i in range(k)], [f"n{i}" for i in range(k)])
     n = sum((F.col(f"n{i}") for i in range(k)), F.lit(0.0))
     d = sum((F.col(f"d{i}").cast("double") for i in range(k)), F.lit(0.0))
     wide = wide.withColumn("_n", n).withColumn("_d", d).where(F.col("_d") > 0)

@@ -33,5 +33,6 @@ def study_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     for stage, name, job in steps:
         if stage == "validate" and not has_external:
             continue
-        rows.append((stage, name, job(spark, folder).count()))
+        written = s.stage(f"results/{stage}_{name}", lambda job=job: job(spark, folder))
+        rows.append((stage, name, written.count()))
     return spark.createDataFrame(rows, "stage string, output string, n_rows bigint")

@@ -87,5 +87,9 @@ def explain_model(spark: SparkSession, folder: str) -> DataFrame:
     per = shap.groupBy("class", "feature").agg(F.avg(F.abs("shap")).alias("importance"))
     w = Window.partitionBy("class").orderBy(F.desc("importance"), "feature")
     s.stage(f"class_top15_{kind}", lambda: per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 15))
-    top = ranked_importance(shap, 20)
-    return _flag_signature(s, top).select("rank", "feature", "importance", "in_signature")
+    # Symbols that several ids share are named symbol:id; the signature lists symbols.
+    top = ranked_importance(shap, 20).join(s.feature_names().select("feature", "symbol"), "feature", "left")
+    genes = s.table("signature_genes").select(F.col("gene").alias("symbol"), F.lit(True).alias("listed")).distinct()
+    return top.join(bounded(genes), "symbol", "left").select(
+        "rank", "feature", "importance", F.coalesce("listed", F.lit(False)).alias("in_signature")
+    )

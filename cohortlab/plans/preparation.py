@@ -105,8 +105,9 @@ def impute_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """One clean labelled run per subject; writes cells, clinical and feature tables on the way."""
+    """One clean labelled run per subject; writes cells, clinical and feature tables and the counts of each step."""
     s = Study.of(spark, folder)
+    s.stage("attrition", lambda: cohort_attrition(spark, folder))
     s.clinical_clean()
     s.prepared_cells()
     return s.subjects().select("subject_id", "sample_barcode", "sample_pos", "label", "os_time", "os")

@@ -17,6 +17,7 @@ import logging
 import os
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,26 @@ class StudyParams:
     explain_rows: int = 300
     neighbours: int = 15
     layout_epochs: int = 50
+    #: Tasks of every training step, at every cohort size: about the cores that a fit should use.
+    fit_partitions: int = 8
 
     def digest(self) -> str:
         return hashlib.sha1(json.dumps(dataclasses.asdict(self), sort_keys=True).encode()).hexdigest()[:10]
 
 
+#: Part of the work folder's name.  Raise it when a stage's logic changes, so that older tables aren't read.
+STAGE_VERSION = 2
+
 _RUNS: dict[tuple, "Study"] = {}
+_PARAMS: dict[str, StudyParams] = {}
 log = logging.getLogger("cohortlab")
 
 
+def use_params(folder: str, params: StudyParams) -> None:
+    """Let all jobs on ``folder`` in this process run with ``params``."""
+    _PARAMS[absolute(folder)] = params
+
+
 class Study:
     """Stage tables of one study folder under one set of parameters."""
 
@@ -65,7 +77,7 @@ class Study:
         self.params = params or StudyParams()
         tune(spark)
         names = tuple(n for n in PRIMARY_TABLES + EXTERNAL_TABLES + ("signature_genes",) if exists(spark, table_path(folder, n)))
-        key = fingerprint(spark, folder, names) + "-" + self.params.digest()
+        key = fingerprint(spark, folder, names) + f"-{self.params.digest()}-v{STAGE_VERSION}"
         self.workspace = os.path.join(work_root(spark), "cohortlab", key)
         self._memo: dict[str, DataFrame] = {}
         self._values: dict[str, dict] = {}
@@ -73,7 +85,7 @@ class Study:
     @classmethod
     def of(cls, spark: SparkSession, folder: str, params: StudyParams | None = None) -> "Study":
         """The study run of ``folder`` in this session, created once."""
-        p = params or StudyParams()
+        p = params or _PARAMS.get(absolute(folder)) or StudyParams()
         k = (spark.sparkContext.applicationId, absolute(folder), p)
         if k not in _RUNS:
             _RUNS[k] = cls(spark, folder, p)
@@ -167,9 +179,8 @@ class Study:
     def subject_cells(self) -> DataFrame:
         """Cells of the prepared runs, keyed by subject (all features)."""
         subj = self.subjects().select("subject_id", "sample_pos")
-        from ..operators.joins import small
 
-        return self.cells().join(small(subj), "sample_pos", "inner").select("subject_id", "feature", "value")
+        return self.cells().join(subj, "sample_pos", "inner").select("subject_id", "feature", "value")
 
     def kept_features(self) -> DataFrame:
         """Features with variance and mean above the thresholds over the prepared cohort."""
@@ -181,12 +192,18 @@ class Study:
         )
 
     def prepared_cells(self) -> DataFrame:
-        """Prepared cells, kept features only: ``subject_id, feature, value``."""
-        from ..operators.joins import small
+        """Prepared cells, kept features only: ``subject_id, feature, value, label, split``.
 
+        Run, label and split are resolved on the subjects first, so the cells
+        meet one small table and need no later join by subject.
+        """
+        runs = self.subjects().select("subject_id", "sample_pos").join(self.split(), "subject_id")
         return self.stage(
             "prepared_cells",
-            lambda: self.subject_cells().join(small(self.kept_features().select("feature")), "feature", "left_semi"),
+            lambda: self.cells()
+            .join(self.kept_features().select("feature"), "feature", "left_semi")
+            .join(runs, "sample_pos", "inner")
+            .select("subject_id", "feature", "value", "label", "split"),
         )
 
     # -- selection --------------------------------------------------------
@@ -204,9 +221,8 @@ class Study:
         return self.split().where(F.col("split") == "test").select("subject_id", "label")
 
     def train_cells(self) -> DataFrame:
-        from ..operators.joins import small
-
-        return self.prepared_cells().join(small(self.train_subjects().select("subject_id")), "subject_id", "left_semi")
+        """Cells of the training subjects with their label."""
+        return self.prepared_cells().where(F.col("split") == "train").drop("split")
 
     def tested_features(self) -> DataFrame:
         """Kept features that are not constant on the training rows."""
@@ -224,12 +240,11 @@ class Study:
 
     def rank_tests(self) -> DataFrame:
         """Kruskal-Wallis result per tested feature."""
-        from ..operators.joins import small
         from ..operators.selection import kruskal_wallis
 
         def build() -> DataFrame:
-            cells = self.train_cells().join(small(self.tested_features()), "feature", "left_semi")
-            return kruskal_wallis(cells, self.train_subjects(), len(self.class_labels()))
+            cells = self.train_cells().join(self.tested_features(), "feature", "left_semi")
+            return kruskal_wallis(cells, None, len(self.class_labels()))
 
         return self.stage("rank_tests", build)
 
@@ -317,59 +332,57 @@ class Study:
 
         return fit_model(kind, rows, self.class_labels(), len(self.panel_features()), self.params)
 
-    def cv_predictions(self) -> DataFrame:
-        """Held-out predictions of every model on every fold: ``model, fold, subject_id, actual, predicted``."""
-        from ..operators.models import MODEL_ORDER, training_rows
+    def fold_predictions(self, kinds: tuple[str, ...]) -> DataFrame:
+        """Held-out predictions of models on every fold: ``model, fold, subject_id, actual, predicted``.
 
-        def build() -> DataFrame:
+        Each model and fold is a table of its own; those already written are read back, not refitted.
+        """
+        from ..operators.models import training_rows
+
+        tasks = [(m, f) for f in range(self.params.n_folds) for m in kinds]
+        name = "cv_parts/{}_{}".format
+        missing = [t for t in tasks if not self.done(name(*t))]
+        if missing:
             rows = self.model_rows(self.design().where(F.col("split") == "train")).join(
                 self.folds().select("subject_id", "fold"), "subject_id", "inner"
             )
-            rows = training_rows(rows.select("subject_id", "label", "fold", "features", "code"))
-            tasks = [(m, f) for f in range(self.params.n_folds) for m in MODEL_ORDER]
 
-            def run(task):
+            def write(task: tuple[str, int]) -> None:
                 kind, fold = task
-                model = self.fit(kind, rows.where(F.col("fold") != fold))
-                held = model.predict(rows.where(F.col("fold") == fold))
-                return held.select(
+                started = time.time()
+                model = self.fit(kind, train.where(F.col("fold") != fold))
+                held = model.predict(train.where(F.col("fold") == fold))
+                held.select(
                     F.lit(kind).alias("model"), F.lit(fold).alias("fold"), "subject_id",
                     F.col("label").alias("actual"), "predicted",
-                )
+                ).write.mode("overwrite").parquet(self.path(name(kind, fold)))
+                log.info("fold %d of %s fitted and scored in %.1f s", fold, kind, time.time() - started)
 
-            from concurrent.futures import ThreadPoolExecutor
+            columns = rows.select("subject_id", "label", "fold", "features", "code")
+            with training_rows(columns, self.params.fit_partitions) as train, ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(write, missing))
+        return self.spark.read.parquet(*[self.path(name(*t)) for t in tasks])
 
-            def part(task) -> DataFrame:
-                # A fold already written by an earlier, interrupted run is read back, not refitted.
-                kind, fold = task
-                name = f"cv_parts/{kind}_{fold}"
-                if not self.done(name):
-                    started = time.time()
-                    run(task).write.mode("overwrite").parquet(self.path(name))
-                    log.info("fold %d of %s fitted and scored in %.1f s", fold, kind, time.time() - started)
-                return self.spark.read.parquet(self.path(name))
-
-            with ThreadPoolExecutor(max_workers=8) as pool:
-                parts = list(pool.map(part, tasks))
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            rows.unpersist()
-            return out
-
-        return self.stage("cv_predictions", build)
+    def cv_predictions(self) -> DataFrame:
+        """Held-out predictions of all models."""
+        from ..operators.models import MODEL_ORDER
 
-    def cv_scores(self) -> DataFrame:
-        """Accuracy and macro F1 per (model, fold)."""
+        return self.fold_predictions(MODEL_ORDER)
+
+    def fold_scores(self, *kinds: str) -> DataFrame:
+        """Accuracy and macro F1 per fold of the named models only."""
         from ..operators.metrics import overall_metrics
 
-        return self.stage(
-            "cv_scores",
-            lambda: overall_metrics(self.cv_predictions(), ["model", "fold"]).select(
-                "model", F.col("fold").cast("int"), "accuracy", "macro_f1"
-            ),
+        return overall_metrics(self.fold_predictions(kinds), ["model", "fold"]).select(
+            "model", F.col("fold").cast("int"), "accuracy", "macro_f1"
         )
 
+    def cv_scores(self) -> DataFrame:
+        """Accuracy and macro F1 per (model, fold)."""
+        from ..operators.models import MODEL_ORDER
+
+        return self.stage("cv_scores", lambda: self.fold_scores(*MODEL_ORDER))
+
     def chosen(self) -> str:
         """Model with the highest mean macro F1, baseline excluded; earlier declared wins a tie."""
         from ..operators.models import MODEL_ORDER
@@ -394,9 +407,9 @@ class Study:
         if not FittedModel.saved(self.spark, os.path.join(path, "model")):
             from ..operators.models import training_rows
 
-            rows = training_rows(self.model_rows(self.design().where(F.col("split") == "train")).select("features", "code"))
-            model = self.fit(kind, rows)
-            rows.unpersist()
+            rows = self.model_rows(self.design().where(F.col("split") == "train")).select("subject_id", "features", "code")
+            with training_rows(rows, self.params.fit_partitions) as train:
+                model = self.fit(kind, train)
             save_bundle(self, model, path)
         model = FittedModel.load(os.path.join(path, "model"))
         self._values[key] = model
@@ -426,12 +439,11 @@ class Study:
     def ext_cells(self) -> DataFrame:
         """Collapsed external cells (mean per symbol and sample) of the kept samples."""
         from ..operators.external import collapsed_cells
-        from ..operators.joins import small
 
         return self.stage(
             "ext_cells",
             lambda: collapsed_cells(self.table("ext_probes")).join(
-                small(self.ext_kept().select("sample_id")), "sample_id", "left_semi"
+                self.ext_kept().select("sample_id"), "sample_id", "left_semi"
             ),
         )
 
@@ -464,7 +476,13 @@ class Study:
         from ..operators.scaling import zscore_long
 
         cells = self.ext_cells().join(bounded(panel.select("feature")), "feature", "left_semi")
-        return z_arrays(zscore_long(cells), self.ext_kept(), panel)
+        return z_arrays(zscore_long(cells, self.ext_moments()), self.ext_kept(), panel)
+
+    def ext_moments(self) -> DataFrame:
+        """Mean and deviation per external symbol, written first so that joins know its size."""
+        from ..operators.scaling import moments
+
+        return self.stage("ext_moments", lambda: moments(self.ext_cells()))
 
     def ext_full_predictions(self) -> DataFrame:
         """Stored model on the external cohort, absent features and gaps filled with 0 after z-scoring."""
@@ -493,9 +511,9 @@ class Study:
             return self._values[key]
         path = self.path("bundle_restricted")
         if not FittedModel.saved(self.spark, os.path.join(path, "model")):
-            rows = training_rows(self.restricted_rows("train").select("features", "code"))
-            model = fit_model("boosted_trees", rows, self.class_labels(), len(self.shared_features()), self.params)
-            rows.unpersist()
+            rows = self.restricted_rows("train").select("subject_id", "features", "code")
+            with training_rows(rows, self.params.fit_partitions) as train:
+                model = fit_model("boosted_trees", train, self.class_labels(), len(self.shared_features()), self.params)
             self.restricted_scaling().table(self.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
             self.restricted_panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
             self.spark.createDataFrame(
@@ -546,23 +564,7 @@ class Study:
 
         return self.stage("restricted_predictions", build)
 
-
-def save_bundle(study: "Study", model, path: str) -> None:
-    """Model, scaling table, label order and panel, side by side, for a later job.
-
-    The model goes last: its metadata marks the bundle complete.
-    """
-    study.scaling().table(study.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
-    study.spark.createDataFrame(
-        [(lab, i) for i, lab in enumerate(study.class_labels())], "label string, code int"
-    ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
-    study.panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
-    model.save(os.path.join(path, "model"))
-
-
-def _explain_methods():
-    """Attribution stages, attached to :class:`Study` below."""
-
+    # -- explanation ------------------------------------------------------
     def explained_kind(self) -> str:
         """The chosen model when it is a tree ensemble, otherwise the boosted model."""
         from ..operators.models import TREE_MODELS
@@ -586,8 +588,16 @@ def _explain_methods():
 
         return self.stage(f"attributions_{kind}", build)
 
-    Study.explained_kind = explained_kind
-    Study.attribution_rows = attribution_rows
 
 
-_explain_methods()
+def save_bundle(study: "Study", model, path: str) -> None:
+    """Model, scaling table, label order and panel, side by side, for a later job.
+
+    The model goes last: its metadata marks the bundle complete.
+    """
+    study.scaling().table(study.spark).write.mode("overwrite").parquet(os.path.join(path, "scaling"))
+    study.spark.createDataFrame(
+        [(lab, i) for i, lab in enumerate(study.class_labels())], "label string, code int"
+    ).write.mode("overwrite").parquet(os.path.join(path, "labels"))
+    study.panel().write.mode("overwrite").parquet(os.path.join(path, "panel"))
+    model.save(os.path.join(path, "model"))

@@ -33,9 +33,9 @@ def _test_rows(s: Study) -> DataFrame:
 
 
 def _fit_on_train(s: Study, kind: str) -> FittedModel:
-    rows = training_rows(s.model_rows(s.design().where(F.col("split") == "train")).select("features", "code"))
-    model = s.fit(kind, rows)
-    return model
+    rows = s.model_rows(s.design().where(F.col("split") == "train")).select("subject_id", "features", "code")
+    with training_rows(rows, s.params.fit_partitions) as train:
+        return s.fit(kind, train)
 
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation of the baseline's fold scores, one row per metric."""
     s = Study.of(spark, folder)
-    base = s.cv_scores().where(F.col("model") == "majority_baseline")
+    base = s.fold_scores("majority_baseline")
     agg = MT.cv_summary(base)
     return agg.selectExpr(
         "stack(2, 'accuracy', accuracy_mean, accuracy_std, 'macro_f1', macro_f1_mean, macro_f1_std) as (metric, mean, std)"

@@ -70,7 +70,7 @@ def ingest_external_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_within_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Every collapsed external cell standardised with the cohort's own moments."""
     s = Study.of(spark, folder)
-    return zscore_long(s.ext_cells()).select("sample_id", "feature", "z")
+    return zscore_long(s.ext_cells(), s.ext_moments()).select("sample_id", "feature", "z")
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def align_panel(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.joins import bounded
 
     cells = s.ext_cells().join(bounded(s.panel().select("feature")), "feature", "left_semi")
-    return align(zscore_long(cells), s.ext_kept(), s.panel())
+    return align(zscore_long(cells, s.ext_moments()), s.ext_kept(), s.panel())
 
 
 def validate_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +212,9 @@ def external_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     for r in validate_restricted(spark, folder).collect():
         for k in ("n_samples", "n_features", "accuracy", "macro_f1", "delta_accuracy", "delta_macro_f1"):
             rows.append((f"restricted_{r.cohort}", k, None if r[k] is None else float(r[k])))
+    for r in generalisation_gap(spark, folder).collect():
+        figures = {k: v for k, v in r.asDict().items() if k != "model"}
+        rows += [(f"comparison_{r.model}", k, None if v is None else float(v)) for k, v in figures.items()]
     surv = s.stage("ext_survival_by_prediction", lambda: None).select("chi2", "log10_p").first()
     if surv is not None:
         rows += [("external_survival", "chi2", surv.chi2), ("external_survival", "log10_p", surv.log10_p)]

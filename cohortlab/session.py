@@ -27,7 +27,6 @@ def work_root(spark: SparkSession) -> str:
         if app not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="cohortlab-")
         root = _LOCAL_ROOTS[app]
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root

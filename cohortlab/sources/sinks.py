@@ -16,10 +16,6 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.option("header", True).option("nullValue", "").schema(schema).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: counts of both sides and whether they hold the same multiset of rows.
 

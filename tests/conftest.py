@@ -15,9 +15,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortlab-test-"))
+    session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortlab-test-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
