@@ -132,10 +132,11 @@ def tree_phi(t: dict, X: np.ndarray, n_features: int) -> tuple[np.ndarray, np.nd
         real = t["slot_real"][:, i]
         if not real.any():
             continue
-        onehot = np.zeros((L, n_features))
-        onehot[lidx[real], t["slot_feat"][real, i]] = 1.0
-        # (n, L) x (L, C) per feature through the one-hot scatter.
-        phi += np.einsum("nl,lc,lf->nfc", contrib, t["values"], onehot)
+        # Leaves that test the same feature in this slot stand together and are summed.
+        leaves = lidx[real][np.argsort(t["slot_feat"][real, i], kind="stable")]
+        tested, first = np.unique(t["slot_feat"][leaves, i], return_index=True)
+        weighted = contrib[:, leaves, None] * t["values"][leaves]
+        phi[:, tested] += np.add.reduceat(weighted, first, axis=1)
     out = reach.astype(float) @ t["values"]
     return phi, out
 
