@@ -68,6 +68,11 @@ def use_params(folder: str, params: StudyParams) -> None:
     _PARAMS[absolute(folder)] = params
 
 
+def params_of(folder: str) -> StudyParams:
+    """Parameters that jobs on ``folder`` run with."""
+    return _PARAMS.get(absolute(folder)) or StudyParams()
+
+
 class Study:
     """Stage tables of one study folder under one set of parameters."""
 
@@ -85,7 +90,7 @@ class Study:
     @classmethod
     def of(cls, spark: SparkSession, folder: str, params: StudyParams | None = None) -> "Study":
         """The study run of ``folder`` in this session, created once."""
-        p = params or _PARAMS.get(absolute(folder)) or StudyParams()
+        p = params or params_of(folder)
         k = (spark.sparkContext.applicationId, absolute(folder), p)
         if k not in _RUNS:
             _RUNS[k] = cls(spark, folder, p)

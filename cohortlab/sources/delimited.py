@@ -32,6 +32,36 @@ def split_lines(lines: DataFrame, separator: str = "\t", comment: str = "#") ->
     )
 
 
+#: A field and the comma before it; quotes may enclose commas, and doubled quotes stand for one.
+QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+
+
+def csv_fields(line: Column) -> Column:
+    """Fields of a line of comma-separated text; null where quotes are out of place."""
+    led = F.concat(F.lit(","), line)
+    found = F.regexp_extract_all(led, F.lit(QUOTED_FIELD), F.lit(1))
+    whole = F.length(F.array_join(found, "")) + F.size(found) == F.length(led)
+    bare = F.transform(
+        found,
+        lambda f: F.when(F.startswith(f, F.lit('"')), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    return F.when(whole, bare)
+
+
+def split_csv(lines: DataFrame) -> DataFrame:
+    """Data lines of comma-separated files with ``fields``, the file's ``header`` and its ``fault``, if any.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``line``; the first line of a
+    file is its header.  A file without data lines gives no row.
+    """
+    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("first_line"), F.min("line_no").alias("first"))
+    fields = lines.join(headers, "file_name").where(F.col("line_no") > F.col("first")).select(
+        "file_name", "line_no", csv_fields(F.col("line")).alias("fields"), csv_fields(F.col("first_line")).alias("header")
+    )
+    fault = F.when(F.col("fields").isNull(), "quotes out of place").otherwise(fault_of())
+    return fields.withColumn("fault", fault)
+
+
 def present(value: Column) -> Column:
     """The text, or null where it stands for a missing value."""
     return F.when(~value.isin(*MISSING), value)

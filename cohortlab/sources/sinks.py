@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header and no index; replaces what a previous run wrote."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    """Write with a header and no index; replaces what a previous run wrote.
+
+    Columns may have names that differ in case only.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.caseSensitive"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    finally:
+        conf.set(key, before)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
