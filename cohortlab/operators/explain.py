@@ -1,8 +1,9 @@
 """Path-dependent tree Shapley attributions, computed on executors.
 
-A fitted tree ensemble is turned into per-leaf path tables on the driver
-(model parameters, bounded by the number of trees and their depth) and
-shipped to the tasks.  Each task attributes its own rows with NumPy:
+Executors turn each tree of the saved ensemble into per-leaf path tables.
+Trees are then put into groups of bounded size and rows into blocks.  A task
+attributes one block to one group with NumPy, and the partial attributions are
+summed, so the ensemble is never held whole, on the driver or in a task:
 
 For a leaf with value v whose path tests features j (each possibly several
 times), let o_j(x) be 1 when x satisfies every test on j and z_j the share
@@ -27,12 +28,15 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import sys
+import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .models import FittedModel
@@ -141,56 +145,59 @@ def tree_phi(t: dict, X: np.ndarray, n_features: int) -> tuple[np.ndarray, np.nd
     return phi, out
 
 
-def load_trees(model: FittedModel, path: str, spark: SparkSession) -> list[tuple[int, list[TreeTables]]]:
-    """Tree tables per explained class: [(class code, trees)].
+#: Bytes of path tables that a task holds at a time, unless a single tree has more.
+GROUP_BYTES = 1 << 20
+#: Output rows of a block of rows, and so of a task.
+OUTPUT_ROWS = 50_000
 
-    Boosted models: one binary ensemble per class, leaf value = weighted
-    prediction, node weight = first impurity statistic (instance count).
-    Forests: every tree serves every class, leaf value = class share / trees.
+
+def path_tables(model: FittedModel, path: str, spark: SparkSession) -> DataFrame:
+    """Path tables of every tree of a saved model: ``part, tree, payload``.
+
+    Boosted models have one part per class; a leaf is worth its weighted
+    prediction and a node weighs its instance count, the first impurity
+    statistic.  A forest is one part, and its leaves hold class shares.
     """
-    out = []
-    if model.kind == "boosted_trees":
-        for c, part in enumerate(model.parts):
-            if part is None:
-                out.append((c, []))
-                continue
-            rows = spark.read.parquet(os.path.join(path, f"part_{c}", "data")).collect()
-            weights = list(part.treeWeights)
-            trees = _group(rows, lambda st: float(st[0]) if st else 0.0)
-            tables = [
-                TreeTables(trees[t], lambda n: [n["prediction"]], weights[t]) for t in sorted(trees)
-            ]
-            out.append((c, tables))
-        return out
-    if model.kind == "random_forest":
-        rows = spark.read.parquet(os.path.join(path, "part_0", "data")).collect()
-        trees = _group(rows, lambda st: float(sum(st)))
-        k = len(model.labels)
-        T = len(trees)
-
-        def share(n):
-            st = n["impurityStats"]
-            tot = sum(st)
-            v = [x / tot if tot > 0 else 0.0 for x in st]
-            return (v + [0.0] * k)[:k]
-
-        tables = [TreeTables(trees[t], share, 1.0 / T) for t in sorted(trees)]
-        return [(-1, tables)]
-    raise ValueError(f"tree attributions need a tree model, not {model.kind!r}")
-
-
-def _group(rows, weight) -> dict[int, dict[int, dict]]:
-    """Nodes by tree id and node id, each with its training weight ``w``."""
-    trees: dict[int, dict[int, dict]] = {}
-    for r in rows:
-        n = r.nodeData.asDict(recursive=True)
-        n["w"] = weight(n["impurityStats"] or [])
-        trees.setdefault(r.treeID, {})[n["id"]] = n
-    return trees
-
-
-# Output rows of attributions built per pandas frame in a task.
-OUTPUT_ROWS = 200_000
+    if model.kind not in ("boosted_trees", "random_forest"):
+        raise ValueError(f"tree attributions need a tree model, not {model.kind!r}")
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    boosted, k = model.kind == "boosted_trees", len(model.labels)
+    weights = {
+        i: list(p.treeWeights) if boosted else [1.0 / p.getNumTrees] * p.getNumTrees for i, p in enumerate(model.parts) if p is not None
+    }
+
+    def share(node: dict) -> list[float]:
+        stats, total = node["stats"], node["w"]
+        return [stats[c] / total if c < len(stats) and total > 0 else 0.0 for c in range(k)]
+
+    def build(nodes: pd.DataFrame) -> pd.DataFrame:
+        part, tree = int(nodes["part"].iloc[0]), int(nodes["tree"].iloc[0])
+        by_id = {}
+        for n in nodes.to_dict("records"):
+            n["stats"] = [] if n["stats"] is None else list(n["stats"])
+            n["w"] = float(n["stats"][0] if n["stats"] else 0.0) if boosted else float(sum(n["stats"]))
+            n["split"] = {"featureIndex": n["feature"], "leftCategoriesOrThreshold": [n["threshold"]]}
+            by_id[n["id"]] = n
+        value = (lambda n: [n["prediction"]]) if boosted else share
+        table = TreeTables(by_id, value, weights[part][tree])
+        return pd.DataFrame({"part": [part], "tree": [tree], "payload": [pickle.dumps(table.arrays())]})
+
+    node = lambda c: F.col(f"nodeData.{c}")
+    parts = [
+        spark.read.parquet(os.path.join(path, f"part_{i}", "data")).select(
+            F.lit(i).alias("part"),
+            F.col("treeID").alias("tree"),
+            node("id").alias("id"),
+            node("prediction").alias("prediction"),
+            node("leftChild").alias("leftChild"),
+            node("rightChild").alias("rightChild"),
+            node("impurityStats").alias("stats"),
+            node("split.featureIndex").alias("feature"),
+            F.get(node("split.leftCategoriesOrThreshold"), F.lit(0)).alias("threshold"),
+        )
+        for i in weights
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("part", "tree").applyInPandas(build, "part int, tree int, payload binary")
 
 
 def attributions(
@@ -204,66 +211,86 @@ def attributions(
     """Attribution rows (``kind = 'shap'``) and per-row totals (``kind = 'total'``) in one table.
 
     Split them with :func:`split_outputs`: long ``key, feature, class, shap``
-    and ``key, class, base, output`` (base + sum of shap = output).
-
-    The ensemble's path tables travel to the tasks as a broadcast variable;
-    each task attributes its rows in Arrow batches.
+    and ``key, class, base, output`` (base + sum of shap = output).  The path
+    tables are written beside the model first.
     """
     spark = rows.sparkSession
-    per_class = [(c, [t.arrays() for t in trees]) for c, trees in load_trees(model, model_path, spark)]
-    # Tasks receive the kernel by value, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    labels = model.labels
-    nf = len(features)
-    bc = spark.sparkContext.broadcast((per_class, labels, nf, model.kind))
-    feat_names = list(features)
-
-    def run(batches):
-        per, labs, nfeat, kind = bc.value
-        # Each input row yields features x classes output rows; slice the batch
-        # so one output frame stays near OUTPUT_ROWS whatever the batch size.
-        step = max(1, OUTPUT_ROWS // max(1, nfeat * len(labs)))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                yield from explain_slice(batch.iloc[start : start + step], per, labs, nfeat)
-
-    def explain_slice(pdf, per, labs, nfeat):
-        X = np.array([np.nan_to_num(np.asarray(v, dtype=float)) if v is not None else np.zeros(nfeat) for v in pdf[z]])
-        X = X.reshape(len(pdf), nfeat)
-        out_rows = []
-        summ = []
-        for c, trees in per:
-            classes = range(len(labs)) if c < 0 else [c]
-            ncls = len(labs) if c < 0 else 1
-            phi = np.zeros((len(pdf), nfeat, ncls))
-            outv = np.zeros((len(pdf), ncls))
-            base = np.zeros(ncls)
-            for t in trees:
-                p, o = tree_phi(t, X, nfeat)
-                phi += p
-                outv += o
-                base += t["expected"]
-            for j, cc in enumerate(classes):
-                lab = labs[cc]
-                frame = pd.DataFrame(
-                    {
-                        key: np.repeat(pdf[key].to_numpy(), nfeat),
-                        "feature": np.tile(np.array(feat_names, dtype=object), len(pdf)),
-                        "class": lab,
-                        "shap": phi[:, :, j].reshape(-1),
-                    }
-                )
-                out_rows.append(frame)
-                summ.append(
-                    pd.DataFrame({key: pdf[key].to_numpy(), "class": lab, "base": base[j], "output": outv[:, j]})
-                )
-        if out_rows:
-            yield pd.concat(out_rows, ignore_index=True).assign(kind="shap", base=np.nan, output=np.nan)
-        if summ:
-            yield pd.concat(summ, ignore_index=True).assign(kind="total", feature=None, shap=np.nan)
-
+    stored = os.path.join(model_path, f"paths-{uuid.uuid4().hex}")
+    path_tables(model, model_path, spark).write.parquet(stored)
+    # One row per tree: groups follow from the running sum of their sizes.
+    running = F.sum(F.length("payload")).over(Window.partitionBy(F.lit(0)).orderBy("part", "tree"))
+    sizes = spark.read.parquet(stored).select("part", "tree", F.floor(running / GROUP_BYTES).cast("int").alias("group"))
+    trees = spark.read.parquet(stored).join(sizes, ["part", "tree"])
+    labels, names, nf = list(model.labels), np.array(features, dtype=object), len(features)
+    groups = sizes.agg(F.max("group")).first()[0] + 1
+    blocks = max(1, -(-rows.count() * nf * len(labels) // OUTPUT_ROWS))
+    shared = model.kind == "random_forest"
+    columns = [key, "feature", "class", "shap", "kind", "base", "output"]
+
+    def attribute(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or group.empty:
+            return pd.DataFrame({c: pd.Series([], dtype=float if c in ("shap", "base", "output") else object) for c in columns})
+        n = len(block)
+        x = np.array([np.nan_to_num(np.asarray(v, dtype=float)) for v in block["z"]]).reshape(n, nf)
+        phi, out, base = np.zeros((n, nf, len(labels))), np.zeros((n, len(labels))), np.zeros(len(labels))
+        for part, payload in zip(group["part"], group["payload"]):
+            tree = pickle.loads(payload)
+            own = slice(None) if shared else slice(part, part + 1)
+            some, value = tree_phi(tree, x, nf)
+            phi[:, :, own] += some
+            out[:, own] += value
+            base[own] += tree["expected"]
+        ids, classes = block["key"].to_numpy(), np.array(labels, dtype=object)
+        shap = pd.DataFrame(
+            {
+                key: np.repeat(ids, nf * len(labels)),
+                "feature": np.tile(np.repeat(names, len(labels)), n),
+                "class": np.tile(classes, n * nf),
+                "shap": phi.reshape(-1),
+                "kind": "shap",
+                "base": 0.0,
+                "output": 0.0,
+            }
+        )
+        total = pd.DataFrame(
+            {
+                key: np.repeat(ids, len(labels)),
+                "feature": None,
+                "class": np.tile(classes, n),
+                "shap": 0.0,
+                "kind": "total",
+                "base": np.tile(base, n),
+                "output": out.reshape(-1),
+            }
+        )
+        return pd.concat([shap, total], ignore_index=True)
+
+    zeros = F.array_repeat(F.lit(0.0), nf)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    tasks = groups * blocks
+    left = rows.select(
+        F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"),
+        F.col(key).alias("key"),
+        F.coalesce(z, zeros).alias("z"),
+        every(groups).alias("group"),
+    ).repartition(tasks, "group", "block")
+    right = trees.select("group", "part", "payload", every(blocks).alias("block")).repartition(tasks, "group", "block")
     schema = f"{key} string, feature string, class string, shap double, kind string, base double, output double"
-    return rows.select(key, z).mapInPandas(run, schema)
+    partial = left.groupBy("group", "block").cogroup(right.groupBy("group", "block")).applyInPandas(attribute, schema)
+    is_total = F.col("kind") == "total"
+    return (
+        partial.groupBy(key, "feature", "class", "kind")
+        .agg(F.sum("shap").alias("shap"), F.sum("base").alias("base"), F.sum("output").alias("output"))
+        .select(
+            key,
+            "feature",
+            "class",
+            F.when(~is_total, F.col("shap")).alias("shap"),
+            "kind",
+            F.when(is_total, F.col("base")).alias("base"),
+            F.when(is_total, F.col("output")).alias("output"),
+        )
+    )
 
 
 def split_outputs(both: DataFrame, key: str = "subject_id") -> tuple[DataFrame, DataFrame]:

@@ -72,10 +72,12 @@ def test_tree_kernel_matches_brute_force_shapley():
             assert out[r, 0] == pytest.approx(expected_value(nodes, X[r], set(range(m))), abs=1e-12)
 
 
-@pytest.mark.parametrize("output_rows", [200_000, 7])
-def test_boosted_attributions_add_up_to_margins(spark, tmp_path, monkeypatch, output_rows):
-    # A tiny output bound makes every task attribute its batch in many slices.
+@pytest.mark.parametrize("kind", ["boosted_trees", "random_forest"])
+@pytest.mark.parametrize("output_rows, group_bytes", [(50_000, 1 << 20), (200, 8_000)])
+def test_attributions_add_up_to_the_model_output(spark, tmp_path, monkeypatch, kind, output_rows, group_bytes):
+    # Small bounds part the rows into several blocks and the trees into several groups.
     monkeypatch.setattr(explain_module, "OUTPUT_ROWS", output_rows)
+    monkeypatch.setattr(explain_module, "GROUP_BYTES", group_bytes)
     rng = np.random.default_rng(11)
     # Made-up training rows: three classes separated by the first two features.
     rows = []
@@ -86,14 +88,14 @@ def test_boosted_attributions_add_up_to_margins(spark, tmp_path, monkeypatch, ou
         v[1] += 2.0 * (c == 2)
         rows.append((f"s{i}", [float(x) for x in v], c))
     df = spark.createDataFrame(rows, "subject_id string, z array<double>, code int").withColumn("features", to_features("z"))
-    params = StudyParams(gbt_rounds=5, gbt_depth=3)
-    model = fit_model("boosted_trees", df, ["a", "b", "c"], 4, params)
+    params = StudyParams(gbt_rounds=5, gbt_depth=3, rf_trees=6, rf_max_depth=5)
+    model = fit_model(kind, df, ["a", "b", "c"], 4, params)
     path = os.path.join(str(tmp_path), "model")
     model.save(path)
     both = attributions(df.select("subject_id", "z"), model, path, ["f0", "f1", "f2", "f3"])
     shap, totals = split_outputs(both)
     sums = shap.groupBy("subject_id", "class").agg(F.sum("shap").alias("s"))
-    margins = model.predict(df).select("subject_id", F.posexplode("margins").alias("c", "margin"))
+    margins = model.predict(df).select("subject_id", F.posexplode("margins" if kind == "boosted_trees" else "probability").alias("c", "margin"))
     margins = margins.withColumn("class", F.element_at(F.array(*[F.lit(x) for x in "abc"]), F.col("c") + 1))
     joined = totals.join(sums, ["subject_id", "class"]).join(margins, ["subject_id", "class"]).collect()
     assert len(joined) == 270
