@@ -1,10 +1,9 @@
 """Embeddings of subjects: principal components, neighbour graph, graph layout.
 
 PCA reduces a p x p covariance (p is the capped panel) computed by MLlib.
-The neighbour graph is exact: rows are dealt into blocks, each pair of
-blocks is compared in one task that keeps only every row's k nearest
-candidates, and candidates are merged per row, so no task holds more than
-two blocks and no step emits all pairs.  The layout runs synchronous
+The neighbour graph is exact: rows are grouped into blocks around pivots, and
+pairs of blocks too far apart to hold neighbours are skipped.  Each other pair
+is compared in one task that keeps only every row's k nearest candidates.  The layout runs synchronous
 force epochs as joins and grouped sums over the edge table.
 """
 
@@ -22,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
+#: Centres that rows are grouped around, at most; larger groups are cut into several blocks.
+MOST_PIVOTS = 1024
 
 
 def pca_2d(rows: DataFrame, key: str = "subject_id", z: str = "z") -> tuple[DataFrame, list[float]]:
@@ -51,67 +52,96 @@ def pca_2d(rows: DataFrame, key: str = "subject_id", z: str = "z") -> tuple[Data
     return out.select(key, (F.col("_p")[0] * signs[0]).alias("x"), (F.col("_p")[1] * signs[1]).alias("y")), ratios
 
 
+def nearest_columns(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the k smallest entries of each row; ties go to the first columns, infinite ones are left out."""
+    limit = np.partition(distances, k - 1, axis=1)[:, k - 1 : k] if distances.shape[1] > k else np.inf
+    row, column = np.nonzero((distances <= limit) & np.isfinite(distances))
+    order = np.lexsort((column, distances[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[place < k], column[place < k]
+
+
+def block_pairs(centres: np.ndarray, radius: np.ndarray, pivot: np.ndarray, reach: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of blocks that may hold neighbours of each other.
+
+    A block lies within ``radius`` of the centre of its ``pivot``, and no row of
+    it has its k-th neighbour beyond ``reach``.  Blocks further apart are skipped.
+    """
+    out = []
+    for a in range(len(pivot)):
+        others = np.arange(a, len(pivot))
+        apart = np.sqrt(((centres[pivot[others]] - centres[pivot[a]]) ** 2).sum(axis=1))
+        gap = apart - radius[pivot[a]] - radius[pivot[others]]
+        near = gap <= np.maximum(reach[a], reach[others]) + 1e-6 * (1 + apart)
+        out += [(a, int(o)) for o in others[near | (others == a)]]
+    return out
+
+
 def knn_edges(rows: DataFrame, k: int = 15, key: str = "subject_id", z: str = "z", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact k nearest others of every row by Euclidean distance (ties by id).
 
-    Returns directed ``a, b, distance, rank``.
+    Rows are grouped around pivots, in blocks of about ``block_rows``.  The
+    neighbours within a block bound how far its rows need to look; pairs of
+    blocks beyond that are never compared.  Returns directed ``a, b, distance, rank``.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    n = rows.count()
-    n_blocks = max(1, -(-n // block_rows))
     data = rows.select(F.col(key).cast("string").alias("id"), F.transform(z, lambda x: F.coalesce(x, F.lit(0.0))).alias("v"))
-    data = data.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
-    spark = rows.sparkSession
-    pairs = spark.createDataFrame(
-        [(a, b) for a in range(n_blocks) for b in range(a, n_blocks)], "pa int, pb int"
-    )
-    left = data.join(pairs, data["blk"] == pairs["pa"]).select("pa", "pb", "id", "v", F.lit("L").alias("side"))
-    right = data.join(pairs, (data["blk"] == pairs["pb"]) & (pairs["pa"] != pairs["pb"])).select(
-        "pa", "pb", "id", "v", F.lit("R").alias("side")
-    )
-    kk = k
-
-    def empty() -> pd.DataFrame:
-        return pd.DataFrame(
-            {"a": pd.Series([], dtype=object), "b": pd.Series([], dtype=object), "distance": pd.Series([], dtype=float)}
+    wanted = min(MOST_PIVOTS, max(1, -(-data.count() // block_rows)))
+    chosen = [r.v for r in data.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()]
+    centres = np.array(chosen, dtype=float).reshape(len(chosen), -1)
+
+    def place(batches):
+        for batch in batches:
+            x = np.array(batch["v"].tolist(), dtype=float).reshape(len(batch), -1)
+            far = np.stack([np.sqrt(((x - c) ** 2).sum(axis=1)) for c in centres])
+            yield batch.assign(pivot=far.argmin(axis=0).astype("int32"), far=far.min(axis=0))
+
+    placed = data.mapInPandas(place, "id string, v array<double>, pivot int, far double")
+    sizes = {r.pivot: r for r in placed.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("radius")).collect()}
+    radius = np.array([sizes[p].radius if p in sizes else 0.0 for p in range(len(chosen))])
+    parts = [-(-sizes[p].n // block_rows) if p in sizes else 1 for p in range(len(chosen))]
+    pivot = np.repeat(np.arange(len(chosen)), parts)
+    at = lambda numbers: F.get(F.array(*[F.lit(int(x)) for x in numbers]), F.col("pivot"))
+    block = at(np.cumsum([0, *parts[:-1]])) + F.pmod(F.xxhash64("id"), at(parts)) if chosen else F.lit(0)
+    blocks = placed.select("id", "v", block.cast("int").alias("block"))
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("id")
+        sides = [pdf[pdf["side"] == s] for s in ("L", "R")]
+        same = pdf["pa"].iloc[0] == pdf["pb"].iloc[0]
+        turns = [(sides[0], sides[0])] if same else [(sides[0], sides[1]), (sides[1], sides[0])]
+        out = [pd.DataFrame({"a": pd.Series([], dtype=object), "b": pd.Series([], dtype=object), "distance": pd.Series([], dtype=float), "block": pd.Series([], dtype="int32")})]
+        for one, other in turns:
+            if one.empty or other.empty:
+                continue
+            x, y = (np.array(s["v"].tolist(), dtype=float).reshape(len(s), -1) for s in (one, other))
+            ids, others, own = one["id"].to_numpy(), other["id"].to_numpy(), one["block"].to_numpy()
+            for start in range(0, len(x), 256):
+                some = x[start : start + 256]
+                d = np.sqrt(np.maximum((some * some).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * some @ y.T, 0.0))
+                if same:
+                    d[np.arange(len(some)), np.arange(start, start + len(some))] = np.inf
+                row, column = nearest_columns(d, k)
+                out.append(pd.DataFrame({"a": ids[start + row], "b": others[column], "distance": d[row, column], "block": own[start + row]}))
+        return pd.concat(out[1:] or out, ignore_index=True)
+
+    def neighbours(pairs: list[tuple[int, int]]) -> DataFrame:
+        table = rows.sparkSession.createDataFrame(pairs, "pa int, pb int")
+        left = blocks.join(table, F.col("block") == F.col("pa")).withColumn("side", F.lit("L"))
+        right = blocks.join(table.where("pa != pb"), F.col("block") == F.col("pb")).withColumn("side", F.lit("R"))
+        return left.unionByName(right).groupBy("pa", "pb").applyInPandas(compare, "a string, b string, distance double, block int")
+
+    reach = np.full(len(pivot), np.inf)
+    if len(pivot) > 1:
+        own = neighbours([(b, b) for b in range(len(pivot))]).groupBy("block", "a").agg(
+            F.when(F.count(F.lit(1)) < k, float("inf")).otherwise(F.max("distance")).alias("kth")
         )
-
-    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
-        lhs = pdf[pdf["side"] == "L"]
-        rhs = pdf[pdf["side"] == "R"]
-        same = rhs.empty
-        if same:
-            rhs = lhs
-        if len(lhs) == 0 or len(rhs) == 0:
-            return empty()
-        # Rows of an empty panel are zero-length vectors: every distance is 0
-        # and the nearest others are the smallest ids.
-        A = np.stack([np.asarray(v, dtype=float) for v in lhs["v"]])
-        B = np.stack([np.asarray(v, dtype=float) for v in rhs["v"]])
-        ida = lhs["id"].to_numpy()
-        idb = rhs["id"].to_numpy()
-        d2 = (A * A).sum(1)[:, None] + (B * B).sum(1)[None, :] - 2.0 * A @ B.T
-        d = np.sqrt(np.maximum(d2, 0.0))
-        out = []
-
-        def top(dist, ids_from, ids_to, exclude_self):
-            for i in range(dist.shape[0]):
-                row = dist[i]
-                cand = np.arange(row.shape[0])
-                if exclude_self:
-                    cand = cand[ids_to[cand] != ids_from[i]]
-                order = np.lexsort((ids_to[cand], row[cand]))[:kk]
-                sel = cand[order]
-                out.append(pd.DataFrame({"a": ids_from[i], "b": ids_to[sel], "distance": row[sel]}))
-
-        top(d, ida, idb, same)
-        if not same:
-            top(d.T, idb, ida, False)
-        return pd.concat(out, ignore_index=True) if out else empty()
-
-    cand = left.unionByName(right).groupBy("pa", "pb").applyInPandas(nearest, "a string, b string, distance double")
-    w = Window.partitionBy("a").orderBy("distance", "b")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        for r in own.groupBy("block").agg(F.max("kth").alias("kth")).collect():
+            reach[r.block] = r.kth
+    found = neighbours(block_pairs(centres, radius, pivot, reach)).drop("block")
+    nearest = Window.partitionBy("a").orderBy("distance", "b")
+    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
 
 
 def fuzzy_weights(edges: DataFrame, k: int = 15, iterations: int = 64) -> DataFrame:

@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlab.operators.embedding import fuzzy_weights, knn_edges, symmetric_graph
+from cohortlab.operators.embedding import block_pairs, fuzzy_weights, knn_edges, symmetric_graph
 
 
 def brute_knn(ids, vecs, k):
@@ -41,6 +41,17 @@ def test_knn_matches_brute_force_across_blocks(spark):
     assert neighbours(edges) == want
 
 
+def test_distant_groups_are_skipped_and_neighbours_stay_exact(spark):
+    # Three groups far apart, made up for the test.
+    rng = np.random.default_rng(4)
+    ids = [f"s{i:03d}" for i in range(90)]
+    vecs = (rng.normal(size=(90, 2)) + 100.0 * (np.arange(90) % 3)[:, None]).tolist()
+    assert neighbours(knn_edges(rows_df(spark, ids, vecs), k=4, block_rows=10)) == brute_knn(ids, vecs, 4)
+    centres, reach = np.array([[0.0], [10.0], [11.0]]), np.array([1.0, 1.0, 1.0])
+    assert block_pairs(centres, np.array([1.0, 1.0, 1.0]), np.arange(3), reach) == [(0, 0), (1, 1), (1, 2), (2, 2)]
+    assert block_pairs(centres, np.ones(3), np.arange(3), np.array([np.inf, 1.0, 1.0]))[:3] == [(0, 0), (0, 1), (0, 2)]
+
+
 def test_knn_null_values_count_as_zero(spark):
     ids = ["a", "b", "c", "d"]
     vecs = [[1.0, None], [1.0, 0.0], [5.0, 5.0], [0.0, 0.0]]
