@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortlab.operators.models import encode, fit_model, to_features, training_rows
-from cohortlab.plans import embedding, end_to_end, explanation, preparation, scoring, selection, survival, training, validation
+from cohortlab.plans import comparison, embedding, end_to_end, explanation, preparation, scoring, selection, survival, training, validation
 from cohortlab.plans.study import Study, StudyParams, use_params
 
 LABELS = ["BRCA_Basal", "BRCA_LumA", "BRCA_LumB"]
@@ -202,3 +202,25 @@ def test_whole_study_writes_each_result(spark, job, study):
     steps = job(end_to_end.study_end_to_end)
     s = Study.of(spark, study[0])
     assert (steps.n_rows > 0).all() and all(s.done(f"results/{r.stage}_{r.output}") for r in steps.itertuples())
+
+
+def test_cohorts_are_compared_over_the_features_of_both(job):
+    shift = job(comparison.platform_shift)
+    assert set(EXTERNAL) <= set(shift.feature) and shift.distance.between(0, 1).all()
+    found = job(comparison.prognostic_features)
+    assert set(found.feature) == set(shift.feature) and found.p_primary.dropna().between(0, 1).all()
+    corrected = job(comparison.batch_correct_cohorts)
+    apart = corrected.groupby(["feature", "cohort"])[["value", "corrected"]].mean().unstack().dropna()
+    gap = {c: (apart[c, "primary"] - apart[c, "external"]).abs().mean() for c in ("value", "corrected")}
+    assert gap["corrected"] < gap["value"]
+
+
+def test_external_classes_are_found_with_and_without_a_model(spark, job, study):
+    nearest = job(comparison.centroid_subtypes)
+    assert nearest.sample_id.is_unique and set(nearest.predicted.dropna()) <= set(LABELS)
+    fixed = job(comparison.correct_class_shift)
+    assert len(fixed) and np.allclose([sum(x) for x in fixed.adjusted], 1) and np.allclose([sum(x) for x in fixed.raw], 1)
+    s = Study.of(spark, study[0])
+    shares = spark.read.parquet(s.path("class_shares")).toPandas()
+    assert set(shares.label) == set(LABELS) and np.allclose(shares[["trained", "estimated", "known"]].sum(), 1)
+    assert {r.stage for r in spark.read.parquet(s.path("shift_reports")).collect()} == {"before", "after"}
