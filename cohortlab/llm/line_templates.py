@@ -37,7 +37,7 @@ def template_of(line: Column, depth: int, least_tokens: int) -> Column:
 
 def drop_recurring_lines(
     documents: DataFrame,
-    least_documents: int = 3,
+    least_documents: int = 2,
     least_tokens: int = 3,
     depth: int = 3,
     id_column: str = "doc_id",
