@@ -68,7 +68,7 @@ def repeated_words(words: Column) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line passes the line rules; a line without words always does."""
-    stripped = F.rtrim(line)
+    stripped = F.rtrim(line, F.lit(" \t\n\x0b\f\r"))
     size = F.length(stripped)
     lowered = F.lower(stripped)
     ends = F.substring(stripped, -1, 1).isin(*LINE_ENDS)
