@@ -31,6 +31,14 @@ BOILERPLATE = (
     "subscribe",
     "lorem ipsum",
 )
+#: One of these phrases as whole words, in the singular or plural.
+NOTICE = r"(?<![\p{L}\p{N}])(" + "|".join(BOILERPLATE) + r")s?(?![\p{L}\p{N}])"
+#: What stands beside such a phrase in notices, but hardly in prose that happens to use its words.
+NOTICE_CONTEXT = (
+    r"©|(?<![\p{L}\p{N}])(?:copyright|(?:apache|mit|bsd|public) licen[cs]e|creative commons|cc by|"
+    r"(?:our|this) (?:web)?site|we use|your (?:browser|account|experience|consent|inbox)|"
+    r"(?:our|the|cookie) (?:newsletter|policy|settings)|you agree)(?![\p{L}\p{N}])"
+)
 NOTICE_CHARACTERS = 200
 WINDOW = 8
 
@@ -66,6 +74,19 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, count).otherwise(0)
 
 
+def is_notice(lowered: Column) -> Column:
+    """Whether a lower-case line is a notice or page furniture, not a sentence that uses the same words.
+
+    Next to a boilerplate phrase it has another one, words typical of notices,
+    or hardly anything else.
+    """
+    phrases = F.array_distinct(F.regexp_extract_all(lowered, F.lit(NOTICE), F.lit(1)))
+    rest = F.length(F.regexp_replace(lowered, NOTICE, ""))
+    return let(
+        F.size(phrases), lambda n: (n > 1) | ((n == 1) & (lowered.rlike(NOTICE_CONTEXT) | (2 * rest <= F.length(lowered))))
+    )
+
+
 def good_line(line: Column) -> Column:
     """Whether a line passes the line rules; a line without words always does."""
     stripped = F.rtrim(line, F.lit(" \t\n\x0b\f\r"))
@@ -74,10 +95,11 @@ def good_line(line: Column) -> Column:
     ends = F.substring(stripped, -1, 1).isin(*LINE_ENDS)
     marked = F.regexp_count(stripped, F.lit(SYMBOLS)) * 20 > size
     shouted = (size >= 20) & (F.upper(stripped) == stripped) & (lowered != stripped)
-    notice = F.lit(False)
+    hinted = F.lit(False)
     for phrase in BOILERPLATE:
-        notice = notice | F.contains(lowered, F.lit(phrase))
-    return (size == 0) | (ends & ~((size <= NOTICE_CHARACTERS) & notice) & ~marked & ~shouted)
+        hinted = hinted | F.contains(lowered, F.lit(phrase))
+    notice = F.when((size <= NOTICE_CHARACTERS) & hinted, is_notice(lowered)).otherwise(False)
+    return (size == 0) | (ends & ~notice & ~marked & ~shouted)
 
 
 def apply_quality_rules(
