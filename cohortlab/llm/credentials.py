@@ -3,8 +3,9 @@
 Strong patterns report a match wherever it stands.  Weak parts (a login name,
 a short or unlabelled secret, a service address) are common in harmless text.
 They are reported only when their complement lies close by in the same scope
-(the text between two blank lines): an interval join of each part with the
-parts around it, run as a range window, so that no pairs are produced.
+(the text between two blank lines).  The gap runs from the end of one part to
+the start of the next; running windows in both directions find the nearest
+complement, so that no pairs are produced.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ LOGIN = r"""(?i:\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["
 ENDPOINT = r"""\b(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x09-\x0D\x20"'<>]++"""
 BLOB = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+"
 BLANK_LINE = r"\n[\x20\t\r]*+\n"
-WEAK = "|".join((LOGIN, ENDPOINT, BLOB, BLANK_LINE))
+#: User and password in front of an address's host.
+USER_INFO = r"""(?<=://)[^\x09-\x0D\x20"'<>/?#@:]++:[^\x09-\x0D\x20"'<>/?#@]++@"""
 
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "login", "weak_secret", "weak_access", "endpoint")
@@ -98,14 +100,28 @@ def _strong_spans(text: Column) -> list[Column]:
     ]
 
 
-def _weak_kind(match: Column) -> Column:
-    return (
-        F.when(F.startswith(match, F.lit("\n")), "break")
-        .when(F.contains(match, F.lit("://")), "endpoint")
-        .when(match.rlike("^" + LOGIN), "login")
-        .when(match.rlike("[0-9]") & match.rlike("[A-Za-z]"), "weak_secret")
-        .otherwise("none")
-    )
+def _weak_spans(text: Column) -> list[Column]:
+    """Weak parts and blank lines, each searched on its own, as parts can lie inside others."""
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+
+    def user_and_password(info: Column) -> Column:
+        # The kind holds the user's name here.
+        colon = info["start"] + F.length(info["kind"])
+        return F.array(
+            F.struct(F.lit("login").alias("kind"), info["start"].alias("start"), colon.alias("end")),
+            F.struct(F.lit("weak_secret").alias("kind"), (colon + 1).alias("start"), (info["end"] - 1).alias("end")),
+        )
+
+    mixed = lambda m: F.when(m.rlike("[0-9]") & m.rlike("[A-Za-z]"), "blob").otherwise("none")
+    users = F.flatten(F.transform(found(text, USER_INFO, lambda m: F.substring_index(m, ":", 1)), user_and_password))
+    address = F.contains(text, F.lit("://"))
+    return [
+        found(text, LOGIN, lambda m: F.lit("login")),
+        F.when(address, found(text, ENDPOINT, lambda m: F.lit("endpoint"))).otherwise(none),
+        F.when(address, users).otherwise(none),
+        F.filter(found(text, BLOB, mixed), lambda s: s["kind"] == "blob"),
+        found(text, BLANK_LINE, lambda m: F.lit("break")),
+    ]
 
 
 def find_credentials(
@@ -127,21 +143,31 @@ def find_credentials(
             # One entry for the row itself, so that documents without parts stay.
             F.array(F.struct(F.lit("row").alias("kind"), F.lit(-1).alias("start"), F.lit(-1).alias("end"))),
             *_strong_spans(text),
-            found(text, WEAK, _weak_kind),
+            *_weak_spans(text),
         ).alias("parts"),
     ).select("id", "digest", F.inline("parts"))
+    kind = F.col("kind")
     whole = Window.partitionBy("id", "digest").orderBy("start")
-    near = Window.partitionBy("id", "digest", "scope").orderBy("start").rangeBetween(-reach, reach)
+    before = Window.partitionBy("id", "digest", "scope").orderBy("start")
+    after = Window.partitionBy("id", "digest", "scope").orderBy(F.desc("start"))
 
     def close(*kinds: str) -> Column:
-        return F.max(F.col("kind").isin(*kinds)).over(near)
+        one = kind.isin(*kinds)
+        gaps = (
+            F.col("start") - F.max(F.when(one, F.col("end"))).over(before),
+            F.min(F.when(one, F.col("start"))).over(after) - F.col("end"),
+        )
+        return F.coalesce(F.least(*gaps) <= reach, F.lit(False))
 
+    # A long value that is a login's or an access key's own text is no secret beside it.
+    own = F.max(F.when(kind.isin(*IDENTIFIERS), F.col("end"))).over(whole) > F.col("start")
     judged = (
-        parts.withColumn("scope", F.count(F.when(F.col("kind") == "break", 1)).over(whole))
+        parts.withColumn("scope", F.count(F.when(kind == "break", 1)).over(whole))
+        .withColumn("own", F.coalesce(own, F.lit(False)))
+        .withColumn("kind", F.when(kind != "blob", kind).when(F.col("own"), "none").otherwise("weak_secret"))
         .withColumn("identifier", close(*IDENTIFIERS))
         .withColumn("secret", close(*SECRETS))
     )
-    kind = F.col("kind")
     reported = (
         kind.isin(*STRONG)
         | (kind.isin("weak_secret") & F.col("identifier"))
