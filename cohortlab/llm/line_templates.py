@@ -3,7 +3,8 @@
 Lines are parsed along a tree of fixed depth: the number of tokens, then the
 leading tokens, then the rest of the line, with variable fields (numbers,
 dates, identifiers, addresses) generalised to a wildcard on every level.  The
-path names the line's template.  A template found in several documents stays
+path names the line's template, so lines share one only if all else is equal;
+similar lines are not merged.  A template found in several documents stays
 in the first of them and is dropped from the others.
 """
 
