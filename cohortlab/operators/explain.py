@@ -1,9 +1,9 @@
 """Path-dependent tree Shapley attributions, computed on executors.
 
-Executors turn each tree of the saved ensemble into per-leaf path tables.
-Trees are then put into groups of bounded size and rows into blocks.  A task
-attributes one block to one group with NumPy, and the partial attributions are
-summed, so the ensemble is never held whole, on the driver or in a task:
+Executors turn each tree of the saved ensemble into per-leaf path tables.  Rows
+are put into blocks; a task receives a block and after it the trees, one by one,
+and adds what each contributes to one array for the block.  So neither the driver
+nor a task ever holds the whole ensemble, and no partial attributions travel:
 
 For a leaf with value v whose path tests features j (each possibly several
 times), let o_j(x) be 1 when x satisfies every test on j and z_j the share
@@ -31,12 +31,14 @@ import os
 import pickle
 import sys
 import uuid
-from functools import reduce
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .models import FittedModel
@@ -145,59 +147,54 @@ def tree_phi(t: dict, X: np.ndarray, n_features: int) -> tuple[np.ndarray, np.nd
     return phi, out
 
 
-#: Bytes of path tables that a task holds at a time, unless a single tree has more.
-GROUP_BYTES = 1 << 20
-#: Output rows of a block of rows, and so of a task.
-OUTPUT_ROWS = 50_000
+#: Attributions that a task adds up at a time: rows of a block, times features and classes.
+BLOCK_VALUES = 1 << 20
+#: Numbers in the kernel's largest array: rows at a time, times leaves and path slots.
+KERNEL_VALUES = 1 << 21
 
 
 def path_tables(model: FittedModel, path: str, spark: SparkSession) -> DataFrame:
     """Path tables of every tree of a saved model: ``part, tree, payload``.
 
-    Boosted models have one part per class; a leaf is worth its weighted
-    prediction and a node weighs its instance count, the first impurity
-    statistic.  A forest is one part, and its leaves hold class shares.
+    Boosted models have one part per class; a node weighs its training rows'
+    second derivatives, which is what a row counts in their growth.  A forest
+    is one part; its leaves hold class shares and its nodes weigh their rows.
     """
     if model.kind not in ("boosted_trees", "random_forest"):
         raise ValueError(f"tree attributions need a tree model, not {model.kind!r}")
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    boosted, k = model.kind == "boosted_trees", len(model.labels)
-    weights = {
-        i: list(p.treeWeights) if boosted else [1.0 / p.getNumTrees] * p.getNumTrees for i, p in enumerate(model.parts) if p is not None
-    }
-
-    def share(node: dict) -> list[float]:
-        stats, total = node["stats"], node["w"]
-        return [stats[c] / total if c < len(stats) and total > 0 else 0.0 for c in range(k)]
+    k = len(model.labels)
+    if model.kind == "boosted_trees":
+        scale = 1.0
+        nodes = spark.read.parquet(os.path.join(path, "trees")).select(
+            "part", "tree", "id", F.array("prediction").alias("value"), "weight", "feature", "threshold",
+            F.when(F.col("feature") >= 0, 2 * F.col("id") + 1).otherwise(-1).alias("left"),
+            F.when(F.col("feature") >= 0, 2 * F.col("id") + 2).otherwise(-1).alias("right"),
+        )
+    else:
+        scale = 1.0 / model.parts[0].getNumTrees
+        data = lambda c: F.col(f"nodeData.{c}")
+        weight = F.aggregate(data("impurityStats"), F.lit(0.0), lambda a, x: a + x)
+        share = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda c: F.coalesce(F.get(data("impurityStats"), c) / weight, F.lit(0.0)))
+        nodes = spark.read.parquet(os.path.join(path, "part_0", "data")).select(
+            F.lit(0).alias("part"), F.col("treeID").alias("tree"), data("id").alias("id"), share.alias("value"), weight.alias("weight"),
+            data("split.featureIndex").alias("feature"),
+            F.get(data("split.leftCategoriesOrThreshold"), F.lit(0)).alias("threshold"),
+            data("leftChild").alias("left"), data("rightChild").alias("right"),
+        )
 
     def build(nodes: pd.DataFrame) -> pd.DataFrame:
-        part, tree = int(nodes["part"].iloc[0]), int(nodes["tree"].iloc[0])
-        by_id = {}
-        for n in nodes.to_dict("records"):
-            n["stats"] = [] if n["stats"] is None else list(n["stats"])
-            n["w"] = float(n["stats"][0] if n["stats"] else 0.0) if boosted else float(sum(n["stats"]))
-            n["split"] = {"featureIndex": n["feature"], "leftCategoriesOrThreshold": [n["threshold"]]}
-            by_id[n["id"]] = n
-        value = (lambda n: [n["prediction"]]) if boosted else share
-        table = TreeTables(by_id, value, weights[part][tree])
-        return pd.DataFrame({"part": [part], "tree": [tree], "payload": [pickle.dumps(table.arrays())]})
-
-    node = lambda c: F.col(f"nodeData.{c}")
-    parts = [
-        spark.read.parquet(os.path.join(path, f"part_{i}", "data")).select(
-            F.lit(i).alias("part"),
-            F.col("treeID").alias("tree"),
-            node("id").alias("id"),
-            node("prediction").alias("prediction"),
-            node("leftChild").alias("leftChild"),
-            node("rightChild").alias("rightChild"),
-            node("impurityStats").alias("stats"),
-            node("split.featureIndex").alias("feature"),
-            F.get(node("split.leftCategoriesOrThreshold"), F.lit(0)).alias("threshold"),
-        )
-        for i in weights
-    ]
-    return reduce(DataFrame.unionByName, parts).groupBy("part", "tree").applyInPandas(build, "part int, tree int, payload binary")
+        by_id = {
+            n["id"]: {
+                "leftChild": n["left"], "rightChild": n["right"], "w": n["weight"], "value": n["value"],
+                "split": {"featureIndex": n["feature"], "leftCategoriesOrThreshold": [n["threshold"]]},
+            }
+            for n in nodes.to_dict("records")
+        }
+        table = TreeTables(by_id, lambda n: n["value"], scale)
+        return pd.DataFrame({"part": nodes["part"][:1], "tree": nodes["tree"][:1], "payload": [pickle.dumps(table.arrays())]})
+
+    return nodes.groupBy("part", "tree").applyInPandas(build, "part int, tree int, payload binary")
 
 
 def attributions(
@@ -217,80 +214,68 @@ def attributions(
     spark = rows.sparkSession
     stored = os.path.join(model_path, f"paths-{uuid.uuid4().hex}")
     path_tables(model, model_path, spark).write.parquet(stored)
-    # One row per tree: groups follow from the running sum of their sizes.
-    running = F.sum(F.length("payload")).over(Window.partitionBy(F.lit(0)).orderBy("part", "tree"))
-    sizes = spark.read.parquet(stored).select("part", "tree", F.floor(running / GROUP_BYTES).cast("int").alias("group"))
-    trees = spark.read.parquet(stored).join(sizes, ["part", "tree"])
     labels, names, nf = list(model.labels), np.array(features, dtype=object), len(features)
-    groups = sizes.agg(F.max("group")).first()[0] + 1
-    blocks = max(1, -(-rows.count() * nf * len(labels) // OUTPUT_ROWS))
-    shared = model.kind == "random_forest"
-    columns = [key, "feature", "class", "shap", "kind", "base", "output"]
-
-    def attribute(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        if block.empty or group.empty:
-            return pd.DataFrame({c: pd.Series([], dtype=float if c in ("shap", "base", "output") else object) for c in columns})
-        n = len(block)
-        x = np.array([np.nan_to_num(np.asarray(v, dtype=float)) for v in block["z"]]).reshape(n, nf)
-        phi, out, base = np.zeros((n, nf, len(labels))), np.zeros((n, len(labels))), np.zeros(len(labels))
-        for part, payload in zip(group["part"], group["payload"]):
-            tree = pickle.loads(payload)
-            own = slice(None) if shared else slice(part, part + 1)
-            some, value = tree_phi(tree, x, nf)
-            phi[:, :, own] += some
-            out[:, own] += value
-            base[own] += tree["expected"]
-        ids, classes = block["key"].to_numpy(), np.array(labels, dtype=object)
-        shap = pd.DataFrame(
-            {
-                key: np.repeat(ids, nf * len(labels)),
-                "feature": np.tile(np.repeat(names, len(labels)), n),
-                "class": np.tile(classes, n * nf),
-                "shap": phi.reshape(-1),
-                "kind": "shap",
-                "base": 0.0,
-                "output": 0.0,
-            }
-        )
-        total = pd.DataFrame(
-            {
-                key: np.repeat(ids, len(labels)),
-                "feature": None,
-                "class": np.tile(classes, n),
-                "shap": 0.0,
-                "kind": "total",
-                "base": np.tile(base, n),
-                "output": out.reshape(-1),
-            }
-        )
-        return pd.concat([shap, total], ignore_index=True)
-
-    zeros = F.array_repeat(F.lit(0.0), nf)
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    tasks = groups * blocks
-    left = rows.select(
-        F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"),
-        F.col(key).alias("key"),
-        F.coalesce(z, zeros).alias("z"),
-        every(groups).alias("group"),
-    ).repartition(tasks, "group", "block")
-    right = trees.select("group", "part", "payload", every(blocks).alias("block")).repartition(tasks, "group", "block")
+    k, shared = len(labels), model.kind == "random_forest"
+    blocks = max(1, -(-rows.count() * nf * k // BLOCK_VALUES))
     schema = f"{key} string, feature string, class string, shap double, kind string, base double, output double"
-    partial = left.groupBy("group", "block").cogroup(right.groupBy("group", "block")).applyInPandas(attribute, schema)
-    is_total = F.col("kind") == "total"
-    return (
-        partial.groupBy(key, "feature", "class", "kind")
-        .agg(F.sum("shap").alias("shap"), F.sum("base").alias("base"), F.sum("output").alias("output"))
-        .select(
-            key,
-            "feature",
-            "class",
-            F.when(~is_total, F.col("shap")).alias("shap"),
-            "kind",
-            F.when(is_total, F.col("base")).alias("base"),
-            F.when(is_total, F.col("output")).alias("output"),
-        )
+    columns = [c.split()[0] for c in schema.split(", ")]
+
+    def outputs(ids: np.ndarray, phi: np.ndarray, out: np.ndarray, base: np.ndarray) -> Iterator[pa.RecordBatch]:
+        classes, step = np.array(labels, dtype=object), max(1, 100_000 // (nf * k))
+        for at in range(0, len(ids), step):
+            some, n = ids[at : at + step], len(ids[at : at + step])
+            shap = (np.repeat(some, nf * k), np.tile(np.repeat(names, k), n), np.tile(classes, n * nf), phi[at : at + n].ravel(), "shap", None, None)
+            total = (np.repeat(some, k), None, np.tile(classes, n), None, "total", np.tile(base, n), out[at : at + n].ravel())
+            frames = [pd.DataFrame(dict(zip(columns, part))) for part in (shap, total)]
+            for frame in frames:
+                yield from pa.Table.from_pandas(frame, arrow_schema, preserve_index=False).to_batches()
+
+    text, number = pa.string(), pa.float64()
+    arrow_schema = pa.schema(list(zip(columns, (text, text, text, number, text, number, number))))
+
+    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each block come first, then the trees in order."""
+        arrived = (row for batch in batches for some in _few(batch) for row in some.to_pylist())
+        for _, block in groupby(arrived, lambda r: r["block"]):
+            ids, x, phi = [], [], None
+            for row in block:
+                if row["payload"] is None:
+                    ids.append(row["key"])
+                    x.append(row["z"])
+                    continue
+                if not ids:
+                    continue  # a block without rows
+                if phi is None:
+                    n, x = len(ids), np.nan_to_num(np.array(x, dtype=float)).reshape(len(ids), nf)
+                    phi, out, base = np.zeros((n, nf, k)), np.zeros((n, k)), np.zeros(k)
+                tree = pickle.loads(row["payload"])
+                own = slice(None) if shared else slice(row["part"], row["part"] + 1)
+                step = max(1, KERNEL_VALUES // (tree["n_leaves"] * (tree["slots"] + 1)))
+                for at in range(0, n, step):
+                    some, value = tree_phi(tree, x[at : at + step], nf)
+                    phi[at : at + step, :, own] += some
+                    out[at : at + step, own] += value
+                base[own] += tree["expected"]
+            if phi is not None:
+                yield from outputs(np.array(ids, dtype=object), phi, out, base)
+
+    zeros, none = F.array_repeat(F.lit(0.0), nf), F.lit(None)
+    subjects = rows.select(
+        F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"), F.lit(-1).alias("tree"), F.lit(-1).alias("part"),
+        F.col(key).cast("string").alias("key"), F.coalesce(z, zeros).alias("z"), none.cast("binary").alias("payload"),
     )
+    trees = spark.read.parquet(stored).select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "tree", "part",
+        none.cast("string").alias("key"), none.cast("array<double>").alias("z"), "payload",
+    )
+    placed = subjects.unionByName(trees).repartition(blocks, "block").sortWithinPartitions("block", "tree", "part", "key")
+    return placed.mapInArrow(attribute, schema)
+
+
+def _few(batch: pa.RecordBatch, rows: int = 64) -> Iterator[pa.RecordBatch]:
+    """A batch in slices, so that few rows at a time become Python objects."""
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
 
 
 def split_outputs(both: DataFrame, key: str = "subject_id") -> tuple[DataFrame, DataFrame]:

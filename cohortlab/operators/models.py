@@ -6,22 +6,18 @@ All fitting runs as MLlib jobs over the distributed rows; only model
 parameters live on the driver.  Every fitted model turns rows into
 ``probability`` (array in code order, summing to 1) and ``predicted``.
 
-Multiclass boosting fits one binary boosted model per class (concurrently)
-and normalises their probabilities; it is a one-vs-rest objective, not a
-softmax one, so its quality is comparable rather than identical.
+Boosted trees are grown by :mod:`.boosting`, all classes together and, for
+cross-validation, all folds together (:func:`fit_boosted_folds`).
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -32,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import has_text, read_text, write_text
+from .boosting import BoostedTrees, Growth, grow
 
 MODEL_ORDER = ("majority_baseline", "logistic_regression", "random_forest", "boosted_trees")
 TREE_MODELS = ("random_forest", "boosted_trees")
@@ -80,22 +77,10 @@ class FittedModel:
             prob = F.array(*[F.lit(float(p)) for p in self.constant])
             return _finish(df, prob, self.labels)
         if self.kind == "boosted_trees":
-            out = df
-            margins = []
-            for c, m in enumerate(self.parts):
-                if m is None:
-                    margins.append(F.lit(-1e9))
-                    continue
-                m = m.copy()
-                m.setFeaturesCol(features).setRawPredictionCol(f"_raw{c}").setProbabilityCol(f"_p{c}").setPredictionCol(f"_y{c}")
-                out = m.transform(out)
-                margins.append(vector_to_array(F.col(f"_raw{c}"))[1])
-            out = out.withColumn("margins", F.array(*margins))
-            sig = F.transform(F.col("margins"), lambda x: F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * x)))
-            total = F.aggregate(sig, F.lit(0.0), lambda a, x: a + x)
-            prob = F.transform(sig, lambda x: x / total)
-            out = _finish(out, prob, self.labels)
-            return out.select(*cols, "margins", "probability", "predicted")
+            out = self.parts[0].add_margins(df, features)
+            odds = F.transform("margins", lambda m: F.exp(m - F.array_max("margins")))
+            total = F.aggregate(odds, F.lit(0.0), lambda a, x: a + x)
+            return _finish(out, F.transform(odds, lambda x: x / total), self.labels).select(*cols, "margins", "probability", "predicted")
         m = self.parts[0].copy()
         m.setFeaturesCol(features).setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
         out = m.transform(df)
@@ -106,10 +91,11 @@ class FittedModel:
     def save(self, path: str) -> None:
         """Save the parts, then the metadata (``model.json``), which marks the model complete."""
         meta = {"kind": self.kind, "labels": self.labels, "n_features": self.n_features, "constant": self.constant}
-        for i, m in enumerate(self.parts):
-            if m is not None:
-                m.write().overwrite().save(os.path.join(path, f"part_{i}"))
-        meta["parts"] = [m is not None for m in self.parts]
+        for m in self.parts:
+            if self.kind == "boosted_trees":
+                m.save(SparkSession.active(), os.path.join(path, "trees"))
+            else:
+                m.write().overwrite().save(os.path.join(path, "part_0"))
         write_text(SparkSession.active(), os.path.join(path, "model.json"), json.dumps(meta))
 
     @staticmethod
@@ -119,15 +105,13 @@ class FittedModel:
     @classmethod
     def load(cls, path: str) -> "FittedModel":
         meta = json.loads(read_text(SparkSession.active(), os.path.join(path, "model.json")))
-        loader = {
-            "logistic_regression": LogisticRegressionModel,
-            "random_forest": RandomForestClassificationModel,
-            "boosted_trees": GBTClassificationModel,
-        }.get(meta["kind"])
-        parts = [
-            loader.load(os.path.join(path, f"part_{i}")) if present else None
-            for i, present in enumerate(meta.get("parts", []))
-        ]
+        if meta["constant"] is not None:
+            parts = []
+        elif meta["kind"] == "boosted_trees":
+            parts = [BoostedTrees.load(SparkSession.active(), os.path.join(path, "trees"))]
+        else:
+            loader = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel}
+            parts = [loader[meta["kind"]].load(os.path.join(path, "part_0"))]
         return cls(meta["kind"], meta["labels"], meta["n_features"], parts, meta["constant"])
 
 
@@ -191,24 +175,18 @@ def fit_model(kind: str, train: DataFrame, labels: list[str], n_features: int, p
         )
         return FittedModel(kind, labels, n_features, [est.fit(data)])
     if kind == "boosted_trees":
-        present = {r.code for r in train.select("code").distinct().collect()}
-
-        def one(c: int):
-            if c not in present:
-                return None
-            binary = data.select("features", (F.col("code") == float(c)).cast("double").alias("y"))
-            est = GBTClassifier(
-                featuresCol="features",
-                labelCol="y",
-                maxIter=params.gbt_rounds,
-                maxDepth=params.gbt_depth,
-                stepSize=params.gbt_rate,
-                lossType="logistic",
-                seed=params.seed,
-            )
-            return est.fit(binary)
-
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            parts = list(pool.map(one, range(k)))
-        return FittedModel(kind, labels, n_features, parts)
+        return fit_boosted_folds(train, labels, n_features, params, [None])[0]
     raise ValueError(f"unknown model kind {kind!r}")
+
+
+def fit_boosted_folds(
+    train: DataFrame, labels: list[str], n_features: int, params, folds: Sequence[int | None]
+) -> list[FittedModel]:
+    """Boosted trees fitted without each of the named folds, or on all rows (None), grown in the same passes."""
+    kind = "boosted_trees"
+    if n_features == 0 or len(labels) < 2:
+        kept = [train if f is None else train.where(F.col("fold") != f) for f in folds]
+        return [FittedModel(kind, labels, n_features, [], class_priors(rows, len(labels))) for rows in kept]
+    growth = Growth(rounds=params.gbt_rounds, depth=params.gbt_depth, rate=params.gbt_rate)
+    grown = grow(train, len(labels), n_features, growth, folds, params.fit_partitions)
+    return [FittedModel(kind, labels, n_features, [trees]) for trees in grown]

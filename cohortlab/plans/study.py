@@ -56,7 +56,7 @@ class StudyParams:
 
 
 #: Part of the work folder's name.  Raise it when a stage's logic changes, so that older tables aren't read.
-STAGE_VERSION = 2
+STAGE_VERSION = 3
 
 _RUNS: dict[tuple, "Study"] = {}
 _PARAMS: dict[str, StudyParams] = {}
@@ -341,8 +341,9 @@ class Study:
         """Held-out predictions of models on every fold: ``model, fold, subject_id, actual, predicted``.
 
         Each model and fold is a table of its own; those already written are read back, not refitted.
+        The boosted models of all folds are grown together.
         """
-        from ..operators.models import training_rows
+        from ..operators.models import fit_boosted_folds, training_rows
 
         tasks = [(m, f) for f in range(self.params.n_folds) for m in kinds]
         name = "cv_parts/{}_{}".format
@@ -351,21 +352,37 @@ class Study:
             rows = self.model_rows(self.design().where(F.col("split") == "train")).join(
                 self.folds().select("subject_id", "fold"), "subject_id", "inner"
             )
+            boosted = [fold for kind, fold in missing if kind == "boosted_trees"]
 
-            def write(task: tuple[str, int]) -> None:
-                kind, fold = task
-                started = time.time()
-                model = self.fit(kind, train.where(F.col("fold") != fold))
+            def write(kind: str, fold: int, model) -> None:
                 held = model.predict(train.where(F.col("fold") == fold))
                 held.select(
                     F.lit(kind).alias("model"), F.lit(fold).alias("fold"), "subject_id",
                     F.col("label").alias("actual"), "predicted",
                 ).write.mode("overwrite").parquet(self.path(name(kind, fold)))
-                log.info("fold %d of %s fitted and scored in %.1f s", fold, kind, time.time() - started)
+
+            def fit_one(task: tuple[str, int]) -> None:
+                started = time.time()
+                write(*task, self.fit(task[0], train.where(F.col("fold") != task[1])))
+                log.info("fold %d of %s fitted and scored in %.1f s", task[1], task[0], time.time() - started)
+
+            def fit_boosted() -> None:
+                # The model on all training rows grows in the same passes as those of the folds.
+                started = time.time()
+                whole = [] if self.has_bundle("boosted_trees") else [None]
+                models = fit_boosted_folds(train, self.class_labels(), len(self.panel_features()), self.params, boosted + whole)
+                for fold, model in zip(boosted, models):
+                    write("boosted_trees", fold, model)
+                if whole:
+                    save_bundle(self, models[-1], self.path("bundle_boosted_trees"))
+                log.info("boosted trees of %d folds fitted and scored in %.1f s", len(boosted), time.time() - started)
 
             columns = rows.select("subject_id", "label", "fold", "features", "code")
             with training_rows(columns, self.params.fit_partitions) as train, ThreadPoolExecutor(max_workers=8) as pool:
-                list(pool.map(write, missing))
+                together = [pool.submit(fit_boosted)] if boosted else []
+                together += [pool.submit(fit_one, t) for t in missing if t[0] != "boosted_trees"]
+                for fit in together:
+                    fit.result()
         return self.spark.read.parquet(*[self.path(name(*t)) for t in tasks])
 
     def cv_predictions(self) -> DataFrame:
@@ -400,6 +417,11 @@ class Study:
 
         return self.value("chosen", build)["model"]
 
+    def has_bundle(self, kind: str) -> bool:
+        from ..operators.models import FittedModel
+
+        return FittedModel.saved(self.spark, os.path.join(self.path(f"bundle_{kind}"), "model"))
+
     def bundle(self, kind: str | None = None):
         """The chosen (or named) model refit on all training rows, saved with scaling, labels and panel."""
         from ..operators.models import FittedModel
@@ -409,7 +431,7 @@ class Study:
         key = f"bundle_obj_{kind}"
         if key in self._values:
             return self._values[key]
-        if not FittedModel.saved(self.spark, os.path.join(path, "model")):
+        if not self.has_bundle(kind):
             from ..operators.models import training_rows
 
             rows = self.model_rows(self.design().where(F.col("split") == "train")).select("subject_id", "features", "code")

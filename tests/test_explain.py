@@ -73,11 +73,11 @@ def test_tree_kernel_matches_brute_force_shapley():
 
 
 @pytest.mark.parametrize("kind", ["boosted_trees", "random_forest"])
-@pytest.mark.parametrize("output_rows, group_bytes", [(50_000, 1 << 20), (200, 8_000)])
-def test_attributions_add_up_to_the_model_output(spark, tmp_path, monkeypatch, kind, output_rows, group_bytes):
-    # Small bounds part the rows into several blocks and the trees into several groups.
-    monkeypatch.setattr(explain_module, "OUTPUT_ROWS", output_rows)
-    monkeypatch.setattr(explain_module, "GROUP_BYTES", group_bytes)
+@pytest.mark.parametrize("block_values, kernel_values", [(1 << 20, 1 << 21), (200, 100)])
+def test_attributions_add_up_to_the_model_output(spark, tmp_path, monkeypatch, kind, block_values, kernel_values):
+    # Small bounds part the rows into several blocks, and a block into several steps.
+    monkeypatch.setattr(explain_module, "BLOCK_VALUES", block_values)
+    monkeypatch.setattr(explain_module, "KERNEL_VALUES", kernel_values)
     rng = np.random.default_rng(11)
     # Made-up training rows: three classes separated by the first two features.
     rows = []
