@@ -14,6 +14,8 @@ from .selection import adjust_fdr
 
 PRIMARY, EXTERNAL = "primary", "external"
 FIXED_POINT_STEPS = 1000
+#: Standardised values this close are equal but for rounding errors.
+SAME = 1e-9
 
 
 def distribution_distance(cells: DataFrame) -> DataFrame:
@@ -21,7 +23,8 @@ def distribution_distance(cells: DataFrame) -> DataFrame:
 
     Returns ``feature, n_primary, n_external, distance`` for the features with
     values in both.  Equal values are counted before the only shuffle, which is
-    by feature; a constant feature is 0 throughout.
+    by feature; a constant feature is 0 throughout.  Values that differ by a
+    rounding error once standardised count together.
     """
     counted = (
         cells.where(F.col("value").isNotNull())
@@ -42,12 +45,13 @@ def distribution_distance(cells: DataFrame) -> DataFrame:
     deviation = F.sqrt(F.sum(F.col("c") * F.col("centred") * F.col("centred")).over(own) / F.col("n"))
     z = F.when(F.col("constant"), 0.0).otherwise(F.try_divide("centred", deviation))
     share = F.when(F.col("cohort") == PRIMARY, F.col("c") / F.col("n")).otherwise(-F.col("c") / F.col("n"))
-    # The default frame ends with the last row of an equal z.
-    gap = F.sum("share").over(Window.partitionBy("feature").orderBy("z"))
+    ordered = Window.partitionBy("feature").orderBy("z")
+    # The distributions are compared after the last of several equal values.
+    ends = F.coalesce(F.lead("z").over(ordered) - F.col("z") > SAME, F.lit(True))
     sizes = [F.max(F.when(F.col("cohort") == c, F.col("n"))).alias(f"n_{c}") for c in (PRIMARY, EXTERNAL)]
     return (
         centred.select("feature", "cohort", "n", z.alias("z"), share.alias("share"))
-        .withColumn("gap", F.abs(gap))
+        .withColumn("gap", F.when(ends, F.abs(F.sum("share").over(ordered))))
         .groupBy("feature")
         .agg(*sizes, F.least(F.max("gap"), F.lit(1.0)).alias("distance"))
         .where("n_primary is not null and n_external is not null")

@@ -48,9 +48,14 @@ def field(name: str) -> Column:
 
 
 def named_fields(lines: DataFrame, *keys: str) -> DataFrame:
-    """One row per line and column: ``keys``, ``column`` and ``text`` (null where empty)."""
+    """One row per line and column: ``keys``, ``column`` and ``text`` (null where empty).
+
+    Of columns with the same name, the first counts.
+    """
     pairs = F.arrays_zip(F.col("header").alias("column"), F.col("fields").alias("text"))
-    return lines.select(*keys, F.inline(pairs)).withColumn("text", F.nullif("text", F.lit("")))
+    first = F.filter(pairs, lambda pair, i: F.array_position("header", pair["column"]) == i + 1)
+    repeats = F.size(F.array_distinct("header")) < F.size("header")
+    return lines.select(*keys, F.inline(F.when(repeats, first).otherwise(pairs))).withColumn("text", F.nullif("text", F.lit("")))
 
 
 @dataclass
@@ -168,10 +173,8 @@ def score_profile_files(spark: SparkSession, folder: str) -> DataFrame:
         "rejected",
         files.where(~accepted).select("file_name", F.size("missing").alias("n_missing"), F.slice("missing", 1, 5).alias("first_missing")),
     )
-    by_name = F.map_from_arrays("header", "fields")
-    values = files.where(accepted).select("file_name", by_name.alias("by_name")).select(
-        "file_name", F.transform(wanted, lambda f: F.try_element_at("by_name", f).try_cast("double")).alias("values")
-    )
+    text = lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1)
+    values = files.where(accepted).select("file_name", F.transform(wanted, lambda f: text(f).try_cast("double")).alias("values"))
     scored = out.write("scored", model.predict(prepared(values)).select("file_name", "z", "probability", "predicted"))
     pairs = F.arrays_zip(F.array(*[F.lit(x) for x in labels]).alias("label"), F.col("probability").alias("probability"))
     order = Window.partitionBy("file_name").orderBy(F.desc("probability"), "label")

@@ -52,6 +52,14 @@ def test_distance_ignores_units_of_the_platform(cells):
     assert before.keys() == after.keys() and all(abs(before[f] - after[f]) < 1e-12 for f in before)
 
 
+def test_a_scaled_copy_of_a_cohort_has_no_distance(spark):
+    rng = np.random.default_rng(4)
+    values = [round(float(v), 2) for v in rng.normal(5, 2, 200)]
+    both = [("primary", f"p{i}", "A", v) for i, v in enumerate(values)] + [("external", f"e{i}", "A", v * 0.37 + 11) for i, v in enumerate(values)]
+    cells = spark.createDataFrame(both, "cohort string, sample_id string, feature string, value double")
+    assert C.distribution_distance(cells).first().distance < 1e-12
+
+
 def test_platform_effects_solve_the_posterior_equations(cells, rows):
     cohorts, features = ("primary", "external"), "ABCD"
     z, pooled = {}, {}

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortlab.plans.deliveries import reduce_prepared_table, score_profile_files
+from cohortlab.plans.deliveries import named_fields, reduce_prepared_table, score_profile_files
 from cohortlab.plans.study import StudyParams, use_params
 from cohortlab.sources.delimited import csv_fields
 
@@ -44,6 +44,7 @@ def folder(tmp_path_factory):
         "guest.csv": [header(GENES), of(6, GENES).replace("P6", "GUEST")],
         "lacking.csv": [header(GENES[2:]), of(7, GENES[2:])],
         "empty.csv": [header(GENES)],
+        "repeated.csv": [header([*GENES, GENES[0]]), of(8, [*GENES, "CONST"])],  # the first column of a name counts
     }
     profiles = [(f, x) for f, part in files.items() for x in part]
     table = pd.DataFrame([(f, i, x) for i, (f, x) in enumerate(profiles)], columns=["file_name", "line_no", "line"])
@@ -60,6 +61,12 @@ def test_reduced_table(spark, folder):
     assert set(found[found.patient_id == "P0"].subtype) == {"T0"}  # the first of the patient's lines
 
 
+def test_first_of_repeated_columns_counts(spark):
+    lines = spark.createDataFrame([(["a", "b", "a"], ["1", "2", "3"]), (["a", "b"], ["4", ""])], "header array<string>, fields array<string>")
+    found = [(r.column, r.text) for r in named_fields(lines).collect()]
+    assert found == [("a", "1"), ("b", "2"), ("a", "4"), ("b", None)]
+
+
 def test_written_tables(spark, folder, tmp_path):
     from cohortlab.plans.deliveries import Output, reduce_table
 
@@ -81,6 +88,7 @@ def test_scored_profiles(spark, folder):
         "guest.csv": (True, 0, None),
         "lacking.csv": (False, 2, "T1"),
         "empty.csv": (False, 0, None),
+        "repeated.csv": (True, 0, "T2"),
     }
-    assert found["good.csv"].agrees and found["turned.csv"].agrees and found["guest.csv"].predicted == "T0"
+    assert found["good.csv"].agrees and found["turned.csv"].agrees and found["repeated.csv"].agrees and found["guest.csv"].predicted == "T0"
     assert all(found[f][c] is None for f in ("lacking.csv", "empty.csv") for c in ("predicted", "probability", "agrees"))
