@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,3 +65,16 @@ def with_key(documents: DataFrame, id_column: str = "doc_id", text_column: str =
         whole_text(text_column).alias("text"),
         F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
     )
+
+
+def portions(texts: list[str], characters: int = 4 << 20) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= characters:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some

@@ -17,14 +17,14 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import whole_text
+from .common import portions, whole_text
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -117,15 +117,16 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of normalised texts end to end, and the offsets of the texts."""
-        new = {w for t in texts for w in WORD.findall(t)} - self.known.keys()
+        words = [WORD.findall(t) for t in texts]
+        used = set(chain.from_iterable(words))
+        new = used - self.known.keys()
         if len(self.known) + len(new) > CACHE_ENTRIES:
             self.known.clear()
-            new = {w for t in texts for w in WORD.findall(t)}
+            new = used
         self.known |= self.encode_words(new)
         ids, offsets = array("i"), [0]
-        for text in texts:
-            for word in WORD.findall(text):
-                ids.extend(self.known[word])
+        for own in words:
+            ids.frombytes(b"".join(map(self.known.__getitem__, own)))
             offsets.append(len(ids))
         for word in [w for w in new if len(w) > CACHED_CHARACTERS]:
             del self.known[word]
@@ -150,19 +151,6 @@ def _load(model_bytes: bytes):
     return model, Vocabulary.of(model)
 
 
-def _slices(texts: list[str], characters: int = 4 << 20) -> Iterator[list[str]]:
-    """The texts in order, in lists of about so many characters."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text)
-        if size >= characters:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
 def encode(documents: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
     """``documents`` with ``token_ids``, the ids that the model gives the whole text.
 
@@ -177,7 +165,7 @@ def encode(documents: DataFrame, model_file: str, text_column: str = "text") ->
         model, vocabulary = _load(shared.value)
         for batch in batches:
             at = 0
-            for texts in _slices(batch.column(batch.num_columns - 1).to_pylist()):
+            for texts in portions(batch.column(batch.num_columns - 1).to_pylist()):
                 ids, offsets = vocabulary.encode([model.normalize(t) if t else "" for t in texts])
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 rows = batch.slice(at, len(texts))
@@ -202,7 +190,7 @@ def decode(documents: DataFrame, model_file: str, ids_column: str = "token_ids")
         for batch in batches:
             texts = []
             for ids in batch:
-                text = b"".join([table[i] for i in ids.values.to_numpy()]) if ids.is_valid else b""
+                text = b"".join(map(table.__getitem__, ids.values.to_pylist())) if ids.is_valid else b""
                 texts.append(text.removeprefix(b" ").decode("utf-8", "replace"))
             yield pa.array(texts, pa.string())
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, credentials, decontamination, line_templates, pieces, quality, sharding, simhash, token_counts, warc
+from . import chat, credentials, decontamination, line_templates, periodic_runs, pieces, quality, sharding, simhash, token_counts, warc
 from .common import new_folder, whole_text
 
 SHARDS = 8
@@ -118,3 +118,22 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def digest_runs(documents: DataFrame) -> DataFrame:
+    """Find the runs of repeated words in every document; return the longest and digests of all."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    # The longest run; of equal ones that with the smallest start, then period.
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", F.array_min(ranked)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.shorter")).alias("length"),
+        "longest.period",
+        F.floor(-1000 * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+        digest(F.array_join(listed, "")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
