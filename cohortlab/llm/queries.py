@@ -11,7 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, credentials, decontamination, line_templates, periodic_runs, pieces, quality, sharding, simhash, token_counts, warc
+from . import (
+    chat,
+    credentials,
+    decontamination,
+    line_templates,
+    periodic_runs,
+    personal_data,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    warc,
+)
 from .common import new_folder, whole_text
 
 SHARDS = 8
@@ -137,3 +150,17 @@ def digest_runs(documents: DataFrame) -> DataFrame:
         digest(F.array_join(listed, "")).alias("runs_sha256"),
         digest(F.col("collapsed")).alias("collapsed_sha256"),
     )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of what is written in full, and all spans."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.fit_detector(documents)).drop("text", "redacted")
+    strict = F.filter("personal", lambda s: s["kind"].isin(*personal_data.KINDS))
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.col("personal")).alias("spans"),
+    )
