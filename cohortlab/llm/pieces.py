@@ -28,7 +28,7 @@ from .common import portions, whole_text
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 400_000
 CACHED_CHARACTERS = 64
 
 
@@ -41,7 +41,7 @@ class Vocabulary:
         self.endings = {p[i:]: None for p in pieces for i in range(1, len(p))} | pieces
         self.outside = min(scores, default=0.0) - 10
         self.fits: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, array] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, model) -> Vocabulary:
@@ -68,31 +68,36 @@ class Vocabulary:
         key = (before, piece)
         fits = self.fits.get(key)
         if fits is None:
-            if len(self.fits) >= 4 * CACHE_ENTRIES:
+            if len(self.fits) >= CACHE_ENTRIES:
                 self.fits.clear()
             fits = self.fits[key] = self.merged(before + piece) == [p for p in key if p]
         return fits
 
-    def best_last(self, word: str, end: int, table: list[tuple[float, str]]) -> tuple[float, str]:
-        """Forward entry of ``word[:end]``: its score and last piece."""
-        best, endings = None, self.endings
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in endings:
-                break
-            number = endings[piece]
-            if number is None:
-                continue
-            if self.merges:
-                if self.follows(table[start][1], piece):
-                    return 0.0, piece
-            elif best is None or table[start][0] + self.scores[number] > best[0]:
-                best = table[start][0] + self.scores[number], piece
-        # A character outside the vocabulary stands alone, at a cost beyond that of any piece.
-        return best or (table[end - 1][0] + self.outside, word[end - 1])
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, array]:
-        """Ids of distinct words, encoded in the depth-first order of their trie."""
+    def extend(self, word: str, table: list[tuple[float, str]]) -> None:
+        """Add the forward entries of ``word`` that ``table`` lacks: the score and last piece of each prefix."""
+        endings, scores, fits, unknown = self.endings, self.scores, self.fits, (None,)
+        for end in range(len(table), len(word) + 1):
+            best = None
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                number = endings.get(piece, unknown)
+                if number is None:
+                    continue
+                if number is unknown:
+                    break
+                score, before = table[start]
+                if self.merges:
+                    fit = fits.get((before, piece))
+                    if fit or fit is None and self.follows(before, piece):
+                        best = 0.0, piece
+                        break
+                elif best is None or score + scores[number] > best[0]:
+                    best = score + scores[number], piece
+            # A character outside the vocabulary stands alone, at a cost beyond that of any piece.
+            table.append(best or (table[end - 1][0] + self.outside, word[end - 1]))
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of distinct words as 32-bit numbers, encoded in the depth-first order of their trie."""
         out, last, table = {}, "", [(0.0, "")]
         for word in sorted(words):
             shared = 0
@@ -101,13 +106,12 @@ class Vocabulary:
                     break
                 shared += 1
             del table[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                table.append(self.best_last(word, end, table))
+            self.extend(word, table)
             last, end, found = word, len(word), []
             while end:
                 found.append(table[end][1])
                 end -= len(found[-1])
-            out[word] = array("i", [i for piece in reversed(found) for i in self.ids_of(piece)])
+            out[word] = array("i", [i for piece in reversed(found) for i in self.ids_of(piece)]).tobytes()
         return out
 
     def ids_of(self, piece: str) -> list[int]:
@@ -124,13 +128,12 @@ class Vocabulary:
             self.known.clear()
             new = used
         self.known |= self.encode_words(new)
-        ids, offsets = array("i"), [0]
-        for own in words:
-            ids.frombytes(b"".join(map(self.known.__getitem__, own)))
-            offsets.append(len(ids))
+        ids, offsets = [b"".join(map(self.known.__getitem__, own)) for own in words], [0]
+        for own in ids:
+            offsets.append(offsets[-1] + len(own) // 4)
         for word in [w for w in new if len(w) > CACHED_CHARACTERS]:
             del self.known[word]
-        return np.frombuffer(ids, np.int32) if ids else np.zeros(0, np.int32), np.array(offsets, np.int32)
+        return np.frombuffer(b"".join(ids), np.int32), np.array(offsets, np.int32)
 
     def decoder(self) -> list[bytes]:
         """Text of every id in bytes; control pieces have none."""
@@ -165,7 +168,7 @@ def encode(documents: DataFrame, model_file: str, text_column: str = "text") ->
         model, vocabulary = _load(shared.value)
         for batch in batches:
             at = 0
-            for texts in portions(batch.column(batch.num_columns - 1).to_pylist()):
+            for texts in portions(batch.column(batch.num_columns - 1).to_pylist(), 1 << 20):
                 ids, offsets = vocabulary.encode([model.normalize(t) if t else "" for t in texts])
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 rows = batch.slice(at, len(texts))
@@ -186,11 +189,11 @@ def decode(documents: DataFrame, model_file: str, ids_column: str = "token_ids")
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _load(shared.value)[1].decoder()
+        table = np.array(_load(shared.value)[1].decoder(), object)
         for batch in batches:
             texts = []
             for ids in batch:
-                text = b"".join(map(table.__getitem__, ids.values.to_pylist())) if ids.is_valid else b""
+                text = b"".join(table[ids.values.to_numpy()]) if ids.is_valid else b""
                 texts.append(text.removeprefix(b" ").decode("utf-8", "replace"))
             yield pa.array(texts, pa.string())
 
