@@ -96,8 +96,8 @@ class Vocabulary:
             # A character outside the vocabulary stands alone, at a cost beyond that of any piece.
             table.append(best or (table[end - 1][0] + self.outside, word[end - 1]))
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of distinct words as 32-bit numbers, encoded in the depth-first order of their trie."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, array]:
+        """Ids of distinct words, encoded in the depth-first order of their trie."""
         out, last, table = {}, "", [(0.0, "")]
         for word in sorted(words):
             shared = 0
@@ -111,7 +111,7 @@ class Vocabulary:
             while end:
                 found.append(table[end][1])
                 end -= len(found[-1])
-            out[word] = array("i", [i for piece in reversed(found) for i in self.ids_of(piece)]).tobytes()
+            out[word] = array("i", [i for piece in reversed(found) for i in self.ids_of(piece)])
         return out
 
     def ids_of(self, piece: str) -> list[int]:
@@ -127,7 +127,7 @@ class Vocabulary:
         if len(self.known) + len(new) > CACHE_ENTRIES:
             self.known.clear()
             new = used
-        self.known |= self.encode_words(new)
+        self.known |= {word: ids.tobytes() for word, ids in self.encode_words(new).items()}
         ids, offsets = [b"".join(map(self.known.__getitem__, own)) for own in words], [0]
         for own in ids:
             offsets.append(offsets[-1] + len(own) // 4)
