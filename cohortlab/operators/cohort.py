@@ -10,12 +10,14 @@ collecting a group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.barcodes import is_primary_tumour, subject_id
+from .joins import bounded
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -145,14 +147,41 @@ def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
+#: Ranges that the values around a median are counted in, per pass.
+VALUE_RANGES = 1024
+
+
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact, interpolated median of each column over non-null, non-NaN values (one pass)."""
+    """Exact, interpolated median of each column over its finite values.
+
+    Values are counted in ranges, and each pass looks only into the range that
+    holds the middle, until one value is left.  No task holds all distinct values.
+    """
     if not columns:
         return {}
-    row = df.agg(
-        *[F.median(F.when(~is_missing(df, c), F.col(c).cast("double"))).alias(c) for c in columns]
-    ).first()
-    return {c: row[c] for c in columns}
+    values = [F.when(~is_missing(df, c), F.col(c).cast("double")) for c in columns]
+    pairs = F.array(*[F.struct(F.lit(i).alias("column"), v.alias("value")) for i, v in enumerate(values)])
+    cells = df.select(F.inline(pairs)).where(F.abs("value") < float("inf"))
+    counts = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).persist()
+    totals = counts.groupBy("column").agg(F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()
+    # Per column and middle rank: the range that holds it, and the number of values below that range.
+    middle = {(r.column, rank): (r.low, r.high, 0) for r in totals for rank in {(r.n - 1) // 2, r.n // 2}}
+    while wide := [(*key, low, high) for key, (low, high, _) in middle.items() if low < high]:
+        ranges = df.sparkSession.createDataFrame(wide, "column int, rank long, low double, high double")
+        inside = counts.join(bounded(ranges), "column").where(F.col("value").between(F.col("low"), F.col("high")))
+        share = (F.col("value") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2)
+        place = F.least(F.floor(share * VALUE_RANGES), F.lit(VALUE_RANGES - 1)).alias("place")
+        found = inside.groupBy("column", "rank", place).agg(F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        for key, own in groupby(found.orderBy("column", "rank", "place").collect(), key=lambda r: (r.column, r.rank)):
+            below = middle[key][2]
+            for r in own:
+                if r.rank < below + r.n:
+                    middle[key] = (r.low, r.high, below)
+                    break
+                below += r.n
+    counts.unpersist()
+    ends = {i: [low for (column, _), (low, _, _) in middle.items() if column == i] for i in range(len(columns))}
+    return {c: sum(ends[i]) / len(ends[i]) if ends[i] else None for i, c in enumerate(columns)}
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:

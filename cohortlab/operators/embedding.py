@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 #: Centres that rows are grouped around, at most; larger groups are cut into several blocks.
 MOST_PIVOTS = 1024
+#: Rows that random partitions are fitted on, at most.
+SAMPLED_ROWS = 20_000
 
 
 def pca_2d(rows: DataFrame, key: str = "subject_id", z: str = "z") -> tuple[DataFrame, list[float]]:
@@ -144,6 +146,64 @@ def knn_edges(rows: DataFrame, k: int = 15, key: str = "subject_id", z: str = "z
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
 
 
+def approximate_knn_edges(
+    rows: DataFrame, k: int = 15, trees: int = 12, key: str = "subject_id", z: str = "z", block_rows: int = BLOCK_ROWS, seed: int = 42
+) -> DataFrame:
+    """Near neighbours found in ``trees`` random partitions of the rows; columns as for :func:`knn_edges`.
+
+    Each partition halves the rows again and again along random directions until
+    about ``block_rows`` stay together, and those are compared with each other.  The
+    work grows with the rows, not their square, whether they form groups or not; more
+    trees miss fewer neighbours.  The halves are fitted on at most ``SAMPLED_ROWS``
+    rows; a block with more rows than expected, such as copies of one row, is cut by hash.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    data = rows.select(F.col(key).cast("string").alias("id"), F.transform(z, lambda x: F.coalesce(x, F.lit(0.0))).alias("v"))
+    n = data.count()
+    depth = max(0, math.ceil(math.log2(max(1, n) / block_rows)))
+    sample = np.array([r.v for r in data.orderBy(F.xxhash64("id"), "id").limit(min(n, SAMPLED_ROWS)).collect()], dtype=float)
+    width = sample.shape[1] if sample.ndim == 2 else 0
+    directions = np.random.default_rng(seed).normal(size=(trees, depth, width))
+    cuts = []
+    for tree in directions:
+        leaf, levels = np.zeros(len(sample), int), []
+        for direction in tree:
+            along = sample @ direction
+            cut = np.array([np.median(along[leaf == i]) if (leaf == i).any() else 0.0 for i in range(2 ** len(levels))])
+            levels.append(cut)
+            leaf = 2 * leaf + (along > cut[leaf])
+        cuts.append(levels)
+
+    def place(batches):
+        for batch in batches:
+            x = np.array(batch["v"].tolist(), dtype=float).reshape(len(batch), width)
+            for t, (tree, levels) in enumerate(zip(directions, cuts)):
+                leaf = np.zeros(len(x), int)
+                for direction, cut in zip(tree, levels):
+                    leaf = 2 * leaf + (x @ direction > cut[leaf])
+                yield batch.assign(tree=t, leaf=leaf)
+
+    placed = data.mapInPandas(place, "id string, v array<double>, tree int, leaf int")
+    parts = placed.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * block_rows)).alias("parts"))
+    blocks = placed.join(parts, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("id")
+        x, ids, out = np.array(block["v"].tolist(), dtype=float).reshape(len(block), width), block["id"].to_numpy(), []
+        for start in range(0, len(x), 256):
+            some = x[start : start + 256]
+            d = np.sqrt(np.maximum((some * some).sum(1)[:, None] + (x * x).sum(1)[None, :] - 2.0 * some @ x.T, 0.0))
+            d[np.arange(len(some)), np.arange(start, start + len(some))] = np.inf
+            row, column = nearest_columns(d, k)
+            out.append(pd.DataFrame({"a": ids[start + row], "b": ids[column], "distance": d[row, column]}))
+        return pd.concat(out, ignore_index=True)
+
+    found = blocks.groupBy("tree", "leaf", "part").applyInPandas(compare, "a string, b string, distance double")
+    nearest = Window.partitionBy("a").orderBy("distance", "b")
+    once = found.groupBy("a", "b").agg(F.min("distance").alias("distance"))
+    return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+
 def fuzzy_weights(edges: DataFrame, k: int = 15, iterations: int = 64) -> DataFrame:
     """Directed weights exp(-max(0, d - rho)/sigma), sigma making a row's weights sum to log2(k).
 

@@ -36,13 +36,21 @@ def kaplan_meier(df: DataFrame, group: str = "label", time: str = "duration", ev
     at = _at_times(rows, group, time, event)
     origin = at.select("group").distinct().select("group", F.lit(0.0).alias("time"), F.lit(0).cast("bigint").alias("m"), F.lit(0).cast("bigint").alias("d"))
     at = at.unionByName(origin).groupBy("group", "time").agg(F.sum("m").alias("m"), F.sum("d").alias("d"))
-    w_rev = Window.partitionBy("group").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_fwd = Window.partitionBy("group").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at = at.withColumn("n", F.sum("m").over(w_rev))
-    n = F.col("n").cast("double")
-    d = F.col("d").cast("double")
-    at = at.withColumn("S", F.product(F.lit(1.0) - d / n).over(w_fwd)).withColumn(
-        "G", F.sum(F.when(n > d, d / (n * (n - d))).otherwise(F.lit(0.0))).over(w_fwd)
+    # Times are cut into ranges: windows run within a range, and what earlier or later ranges add is one row each.
+    at = _ranged(at)
+    key, later = ["group", "_range"], Window.partitionBy("group").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    after = at.groupBy(*key).agg(F.sum("m").alias("m")).select(*key, F.coalesce(F.sum("m").over(later), F.lit(0)).alias("after"))
+    downward = Window.partitionBy(*key).orderBy(F.desc("time"))
+    at = at.join(after, key).withColumn("n", F.sum("m").over(downward) + F.col("after"))
+    n, d = F.col("n").cast("double"), F.col("d").cast("double")
+    at = at.withColumn("_kept", 1.0 - d / n).withColumn("_g", F.when(n > d, d / (n * (n - d))).otherwise(0.0))
+    earlier = Window.partitionBy("group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = at.groupBy(*key).agg(F.product("_kept").alias("S"), F.sum("_g").alias("G")).select(
+        *key, F.coalesce(F.product("S").over(earlier), F.lit(1.0)).alias("_s0"), F.coalesce(F.sum("G").over(earlier), F.lit(0.0)).alias("_g0")
+    )
+    upward = Window.partitionBy(*key).orderBy("time")
+    at = at.join(before, key).withColumns(
+        {"S": F.col("_s0") * F.product("_kept").over(upward), "G": F.col("_g0") + F.sum("_g").over(upward)}
     )
     ln_s = F.abs(F.log(F.col("S")))
     interior = (F.col("S") > 0) & (F.col("S") < 1)
@@ -64,14 +72,19 @@ def kaplan_meier(df: DataFrame, group: str = "label", time: str = "duration", ev
 TIME_RANGES = 256
 
 
+def _ranged(times: DataFrame) -> DataFrame:
+    """``times`` with the number of the range that each time falls into."""
+    top = times.agg(F.max("time")).first()[0] or 1.0
+    return times.withColumn("_range", F.floor(F.col("time") / F.lit(float(top)) * TIME_RANGES))
+
+
 def at_risk(times: DataFrame, counts: list[str], out: list[str]) -> DataFrame:
     """Sums of ``counts`` over each row's time and all later ones.
 
     Times are cut into ranges; rows are summed within their range and the
     totals of later ranges added, so no task holds all times.
     """
-    top = times.agg(F.max("time")).first()[0] or 1.0
-    ranged = times.withColumn("_range", F.floor(F.col("time") / F.lit(float(top)) * TIME_RANGES))
+    ranged = _ranged(times)
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_{c}") for c in counts])
     after = Window.partitionBy(F.lit(0)).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     later = totals.select("_range", *[F.coalesce(F.sum(f"_{c}").over(after), F.lit(0)).alias(f"_{c}") for c in counts])

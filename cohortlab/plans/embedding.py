@@ -27,7 +27,8 @@ def _graph(s: Study) -> DataFrame:
     k = s.params.neighbours
 
     def build() -> DataFrame:
-        edges = EM.knn_edges(_train_z(s), k)
+        trees = s.params.neighbour_trees
+        edges = EM.approximate_knn_edges(_train_z(s), k, trees) if trees else EM.knn_edges(_train_z(s), k)
         return EM.symmetric_graph(EM.fuzzy_weights(edges, k))
 
     return s.stage("neighbour_graph", build)

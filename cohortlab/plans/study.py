@@ -47,6 +47,8 @@ class StudyParams:
     gbt_rate: float = 0.3
     explain_rows: int = 300
     neighbours: int = 15
+    #: Random partitions to search for neighbours; 0 searches exactly.
+    neighbour_trees: int = 0
     layout_epochs: int = 50
     #: Tasks of every training step, at every cohort size: about the cores that a fit should use.
     fit_partitions: int = 8

@@ -32,14 +32,14 @@ def split_lines(lines: DataFrame, separator: str = "\t", comment: str = "#") ->
     )
 
 
-#: A field and the comma before it; quotes may enclose commas, and doubled quotes stand for one.
-QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+#: A field and the separator before it; quotes may enclose separators, and doubled quotes stand for one.
+QUOTED_FIELD = r'{0}("[^"]*+(?:""[^"]*+)*+"|[^{0}"]*+)'
 
 
-def csv_fields(line: Column) -> Column:
-    """Fields of a line of comma-separated text; null where quotes are out of place."""
-    led = F.concat(F.lit(","), line)
-    found = F.regexp_extract_all(led, F.lit(QUOTED_FIELD), F.lit(1))
+def csv_fields(line: Column, separator: str = ",") -> Column:
+    """Fields of a line of separated text; null where quotes are out of place."""
+    led = F.concat(F.lit(separator), line)
+    found = F.regexp_extract_all(led, F.lit(QUOTED_FIELD.format(separator)), F.lit(1))
     whole = F.length(F.array_join(found, "")) + F.size(found) == F.length(led)
     bare = F.transform(
         found,

@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlab.operators.embedding import block_pairs, fuzzy_weights, knn_edges, symmetric_graph
+from cohortlab.operators.embedding import approximate_knn_edges, block_pairs, fuzzy_weights, knn_edges, symmetric_graph
 
 
 def brute_knn(ids, vecs, k):
@@ -52,6 +52,20 @@ def test_distant_groups_are_skipped_and_neighbours_stay_exact(spark):
     assert block_pairs(centres, np.ones(3), np.arange(3), np.array([np.inf, 1.0, 1.0]))[:3] == [(0, 0), (0, 1), (0, 2)]
 
 
+def test_random_partitions_find_most_neighbours_of_rows_without_groups(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 10))
+    x[:900] = x[0]  # copies of one row, made up for the test
+    ids = [f"s{i:04d}" for i in range(3000)]
+    d = np.sqrt(((x[900:, None] - x[None]) ** 2).sum(axis=2))
+    d[np.arange(2100), np.arange(900, 3000)] = np.inf
+    furthest = np.sort(d, axis=1)[:, 9]
+    found = approximate_knn_edges(rows_df(spark, ids, x), k=10, trees=12, block_rows=250).toPandas()
+    assert found.groupby("a").size().eq(10).all() and found[found.a < "s0900"].distance.max() < 1e-6
+    others = found[found.a >= "s0900"]
+    near = others.distance.to_numpy() <= furthest[others.a.str[1:].astype(int) - 900] + 1e-6
+    assert near.mean() > 0.9
+
+
 def test_knn_null_values_count_as_zero(spark):
     ids = ["a", "b", "c", "d"]
     vecs = [[1.0, None], [1.0, 0.0], [5.0, 5.0], [0.0, 0.0]]

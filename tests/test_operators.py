@@ -194,3 +194,19 @@ def test_feature_names_separate_colliding_symbols(spark):
     names = {r.feature_id: (r.feature, r.mapped, r.feature_pos) for r in M.feature_names(matrix, fmap).collect()}
     assert names == {"id1": ("G:id1", True, 0), "id2": ("G:id2", True, 1), "id3": ("id3", False, 2), "id4": ("id4", False, 3)}
     assert M.quarantined_rows(matrix, M.feature_names(matrix, fmap)).count() == 1
+
+
+def test_medians_are_exact_for_any_spread_of_values(spark):
+    from cohortlab.operators.cohort import column_medians
+
+    rng = np.random.default_rng(12)
+    columns = {
+        "wide": 10.0 ** rng.uniform(-5, 12, 301),  # most values fall into the first range
+        "even": rng.integers(0, 7, 301).astype(float),
+        "gaps": np.where(rng.random(301) < 0.3, np.nan, rng.normal(size=301)),
+        "none": np.full(301, np.nan),
+    }
+    rows = [tuple(None if v != v and i % 2 else float(v) for v in row) for i, row in enumerate(zip(*columns.values()))]
+    found = column_medians(spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)), list(columns))
+    assert found.pop("none") is None
+    assert found == {c: float(np.nanmedian(columns[c])) for c in found}
