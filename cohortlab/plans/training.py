@@ -81,7 +81,7 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-class boosted trees fitted on training rows, normalised probabilities on test rows."""
+    """Multiclass boosted trees fitted on training rows, probabilities on test rows."""
     return _model_on_test(spark, folder, "boosted_trees")
 
 

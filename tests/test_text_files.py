@@ -26,7 +26,7 @@ def test_matrix_with_many_columns_in_several_byte_ranges(spark, tmp_path, read):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
     try:
         lines = read(tmp_path / "wide.tsv")
-        assert lines.rdd.getNumPartitions() >= 1 and [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(rows + 1))
+        assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(rows + 1))
         cells = matrix_cells(lines, 1)
         wrong = cells.where("not (value <=> if(column_no = row_no, null, double(row_no * 21000 + column_no)))").count()
         names = cells.where("column != concat('s', column_no % 20999) or annotations[0] != concat('f', row_no)").count()
