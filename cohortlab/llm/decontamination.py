@@ -16,8 +16,8 @@ from .common import split_words, with_key, written
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-#: Sketched hashes up to which they go to every task; beyond, the join shuffles.
-BROADCAST_HASHES = 2_000_000
+#: Item shingles up to which they go to every task; beyond, the joins shuffle.
+BROADCAST_SHINGLES = 2_000_000
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -80,14 +80,16 @@ def find_contained_items(
     """Pairs of a document and an item it contains.
 
     Returns the document's ``key`` (id and text digest), the item's id,
-    ``item_shingles``, ``shared_shingles`` and ``containment``.  Nothing is
-    missed: the sketches find every pair at the threshold.  Null and empty
+    ``item_shingles``, ``shared_shingles`` and ``containment``.  The
+    sketches miss no pair at the threshold.  An item of fewer than five words is
+    one shingle, which only a text of the same few words holds: a word or two
+    occur in many harmless texts.  Null and empty
     texts contain nothing and are contained nowhere.  Repeated documents or
     items give one pair for each distinct id and text.
     """
     shingles = written(item_shingles(items, item_id_column, item_text_column), "item-shingles")
     sketch = written(sketches(shingles, threshold), "item-sketches")
-    few = sketch.count() <= BROADCAST_HASHES
+    few = shingles.count() <= BROADCAST_SHINGLES
     keyed = with_key(documents, id_column, text_column).select("key", "text")
     candidates = written(
         keyed.select("key", plain_words(F.col("text")).alias("words"))

@@ -1,11 +1,13 @@
 """Removal of lines whose template recurs across documents.
 
 Lines are parsed along a tree of fixed depth: the number of tokens, then the
-leading tokens, then the rest of the line, with variable fields (numbers,
-dates, identifiers, addresses) generalised to a wildcard on every level.  The
-path names the line's template, so lines share one only if all else is equal;
-similar lines are not merged.  A template found in several documents stays
-in the first of them and is dropped from the others.
+leading tokens.  Fields that look variable (numbers, dates, identifiers,
+addresses) are generalised to a wildcard first.  Within a node of the tree,
+the commonest token of each place, if two distinct lines have it, is part of
+the node's template; lines that agree with it in most places share it, so that
+their other places are variable fields too.  Any other line is its own
+template.  A template found in several documents stays in the first of them
+and is dropped from the others.
 """
 
 from __future__ import annotations
@@ -20,20 +22,51 @@ WILDCARD = "<*>"
 VARIABLE = r"(?<![^\x20\x09\x0D])[^\x20\x09\x0D]*?[0-9@][^\x20\x09\x0D]*+"
 
 
-def template_of(line: Column, depth: int, least_tokens: int) -> Column:
-    """Hash of a line's path through the tree; null for lines of under ``least_tokens`` tokens.
+def generalised(line: Column) -> Column:
+    """The line without outer white space, variable fields replaced by the wildcard."""
+    trimmed = F.btrim(line, F.lit(" \t\r"))
+    return F.when(trimmed.rlike("[0-9@]"), F.regexp_replace(trimmed, VARIABLE, WILDCARD)).otherwise(trimmed)
+
+
+def place_in_tree(general: Column, depth: int, least_tokens: int, similar_tokens: int) -> Column:
+    """``node`` and ``template`` of a generalised line, as hashes.
 
-    Tokens are what stands between single spaces.
+    Tokens are what stands between single spaces.  Lines of under
+    ``least_tokens`` tokens are null; those of under ``similar_tokens`` have a
+    template but no node, since a few common words don't make lines similar.
     """
-    trimmed = F.btrim(line, F.lit(" \t\r"))
-    general = F.when(trimmed.rlike("[0-9@]"), F.regexp_replace(trimmed, VARIABLE, WILDCARD)).otherwise(trimmed)
+    tokens = F.length(general) - F.length(F.replace(general, F.lit(" "), F.lit(""))) + 1
+    leading = F.substring_index(general, " ", depth)
+    return F.when(
+        (tokens >= least_tokens) & (general != ""),
+        F.struct(
+            F.when(tokens >= similar_tokens, F.xxhash64(tokens, leading)).alias("node"),
+            F.xxhash64(tokens, leading, general).alias("template"),
+        ),
+    )
+
 
-    def path(g: Column) -> Column:
-        tokens = F.length(g) - F.length(F.replace(g, F.lit(" "), F.lit(""))) + 1
-        leading = F.substring_index(g, " ", depth)
-        return F.when((tokens >= least_tokens) & (g != ""), F.xxhash64(tokens, leading, g))
+def similar_templates(lines: DataFrame, similarity: float) -> DataFrame:
+    """``template`` and the ``node`` whose common template it follows.
 
-    return let(general, path)
+    ``lines`` are distinct, with ``node``, ``template`` and ``general``.  Tokens
+    are counted per node and place, so no two lines are ever compared and a
+    node of any size is spread over many tasks.
+    """
+    tokens = F.split("general", " ")
+    common = (
+        lines.select("node", F.size(tokens).alias("tokens"), F.posexplode(tokens).alias("place", "token"))
+        .groupBy("node", "tokens", "place", "token")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .groupBy("node", "tokens", "place")
+        .agg(F.max(F.struct("n", "token")).alias("commonest"))
+        .groupBy("node", "tokens")
+        .agg(F.collect_list(F.struct("place", "commonest.token")).alias("common"))
+        .where(F.size("common") >= similarity * F.col("tokens"))
+    )
+    agreeing = let(tokens, lambda own: F.size(F.filter("common", lambda c: F.get(own, c["place"]) == c["token"])))
+    return lines.join(common, "node").where(agreeing >= similarity * F.col("tokens")).select("template", "node")
 
 
 def drop_recurring_lines(
@@ -41,6 +74,8 @@ def drop_recurring_lines(
     least_documents: int = 2,
     least_tokens: int = 3,
     depth: int = 3,
+    similar_tokens: int = 10,
+    similarity: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -49,28 +84,64 @@ def drop_recurring_lines(
     A template recurs if at least ``least_documents`` rows hold it.  It stays,
     as often as it occurs there, in the document with the smallest id (null
     first; equal ids by text digest) and is dropped from all others.  Rows that
-    repeat id and text are treated alike.  Short and blank lines stay.  Adds
-    ``n_lines`` and ``n_dropped``; input columns of these names are replaced.
-    Null texts have no lines and become empty.
+    repeat id and text are treated alike.  Lines of ``similar_tokens`` tokens or
+    more share a template if ``similarity`` of their tokens, the ``depth``
+    leading ones included, are the commonest of their places in the node.  Short and
+    blank lines stay.  Adds ``n_lines`` and ``n_dropped``; input columns of
+    these names are replaced.  Null texts have no lines and become empty.  Very
+    long texts and lines are parsed whole.
     """
     keyed = with_key(documents, id_column, text_column)
+    place = lambda general: place_in_tree(general, depth, least_tokens, similar_tokens)
     templates = written(
-        keyed.select(
-            "key", F.transform(F.split("text", "\n"), lambda line: template_of(line, depth, least_tokens)).alias("lines")
-        ),
+        keyed.select("key", F.transform(F.split("text", "\n"), lambda line: let(generalised(line), place)).alias("lines")),
         "line-templates",
     )
-    recurring = written(
-        templates.select("key", F.explode(F.array_distinct("lines")).alias("template"))
+    shared_nodes = written(
+        templates.select(F.inline("lines"))
+        .where("node is not null")
+        .groupBy("node")
+        .agg(F.min("template").alias("one"), F.max("template").alias("other"))
+        .where("one != other")
+        .select("node"),
+        "shared-nodes",
+    )
+    varied = written(
+        keyed.select(F.explode(F.split("text", "\n")).alias("line"))
+        .select(generalised(F.col("line")).alias("general"))
+        .select("general", place(F.col("general")).alias("at"))
+        .select("at.node", "at.template", "general")
+        .join(shared_nodes, "node", "left_semi")
+        .dropDuplicates(["node", "template"]),
+        "varied-lines",
+    )
+    similar = written(similar_templates(varied, similarity), "similar-templates")
+    recurs = F.col("n") >= least_documents
+    of_nodes = (
+        templates.select("key", F.inline("lines"))
+        .select("key", "template")
+        .join(similar, "template")
+        .groupBy("node", "key")
+        .agg(F.lit(1).alias("held"))
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first"))
+        .where(recurs)
+    )
+    of_lines = (
+        templates.select("key", F.explode(F.array_distinct("lines.template")).alias("template"))
         .where("template is not null")
         .groupBy("template")
         .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first"))
-        .where(F.col("n") >= least_documents)
-        .select("template", "first"),
+        .where(recurs)
+    )
+    recurring = written(
+        of_lines.join(similar, "template", "left_anti")
+        .select("template", "first")
+        .unionByName(similar.join(of_nodes, "node").select("template", "first")),
         "recurring-templates",
     )
     dropped = (
-        templates.select("key", F.posexplode("lines").alias("place", "template"))
+        templates.select("key", F.posexplode("lines.template").alias("place", "template"))
         .join(recurring, "template")
         .where(F.col("key") != F.col("first"))
         .groupBy("key")
@@ -95,7 +166,6 @@ def without(lines: Column, places: Column) -> Column:
     """The lines joined again, but for those at ``places`` (ascending): the runs between them."""
     edges = F.concat(F.array(F.lit(-1)), places)
 
-
     def between(all_lines: Column) -> Column:
         return F.transform(
             edges,

@@ -224,11 +224,23 @@ def find_near_duplicates(
     return rows.join(labels, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """One row of each group of near-duplicates: the one with the smallest id.
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One row of each group of near-duplicates: the one with the smallest id, null last.
 
-    Rows with a null id and repeated ids are kept if no smaller id is linked.
+    The text's digest decides between equal ids, so a text that only shares its
+    id with a removed one stays.  Of rows that repeat id and text, one stays.
     """
-    found = find_near_duplicates(documents, id_column=id_column, **options)
-    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return documents.join(others, id_column, "left_anti")
+    keyed = documents.select(
+        F.struct(F.isnull(id_column), F.col(id_column).alias("id"), F.xxhash64(whole_text(text_column))).alias("key"),
+        F.col(text_column).alias("text"),
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+    )
+    found = written(find_near_duplicates(keyed.select("key", "text"), id_column="key", **options), "near-duplicates")
+    others = found.where(F.col("key") != F.col("component_id")).select("key").distinct()
+    repeated = found.where(F.col("key") == F.col("component_id")).groupBy("key").count().where("count > 1").select("key")
+    rest = keyed.select("key", "row").join(others, "key", "left_anti")
+    return (
+        rest.join(repeated, "key", "left_anti")
+        .unionByName(rest.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        .select("row.*")
+    )

@@ -52,7 +52,13 @@ HEADERS = {
 LEAST_SHARED_BYTES = 100
 
 
+def plain_scheme(path: str) -> str:
+    """The path with the object store's scheme as Arrow knows it, where Hadoop has names of its own."""
+    return "s3://" + path.partition("://")[2] if path.startswith(("s3a://", "s3n://")) else path
+
+
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    path = plain_scheme(path)
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 

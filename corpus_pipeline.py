@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import decontamination, line_templates, pieces, quality, simhash
-from cohortlab.llm.common import written
+from cohortlab.llm.common import split_words, written
 from cohortlab.llm.queries import PIECE_BPE, tokenizer_file
 
 
+#: Fewest words of a document that lost repeated lines; the quality rules ask for as many.
+LEAST_WORDS = 20
+
+
 def clean_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that fail the quality rules, and documents that fail or lose too much."""
     return _with_text(quality.apply_quality_rules(docs).where("kept"), docs.columns, "clean_text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that recur across documents, and documents of which nothing is left."""
+    """Remove lines that recur across documents, and documents of which only a fragment is left."""
     cleaned = line_templates.drop_recurring_lines(docs)
-    return _with_text(cleaned.where("n_dropped = 0 or trim(text) != ''"), docs.columns, "text")
+    whole = (F.col("n_dropped") == 0) | (F.size(split_words(F.col("text"))) >= LEAST_WORDS)
+    return _with_text(cleaned.where(whole), docs.columns, "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
