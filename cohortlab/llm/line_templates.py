@@ -18,44 +18,56 @@ from pyspark.sql import functions as F
 from .common import let, with_key, written
 
 WILDCARD = "<*>"
+#: Rows of hashes up to which a table goes to every task.
+BROADCAST_ROWS = 1_000_000
 #: A token that holds a digit or an at sign; it is tried from a token's start only.
 VARIABLE = r"(?<![^\x20\x09\x0D])[^\x20\x09\x0D]*?[0-9@][^\x20\x09\x0D]*+"
 
 
-def generalised(line: Column) -> Column:
-    """The line without outer white space, variable fields replaced by the wildcard."""
-    trimmed = F.btrim(line, F.lit(" \t\r"))
-    return F.when(trimmed.rlike("[0-9@]"), F.regexp_replace(trimmed, VARIABLE, WILDCARD)).otherwise(trimmed)
+def trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
 
 
-def place_in_tree(general: Column, depth: int, least_tokens: int, similar_tokens: int) -> Column:
-    """``node`` and ``template`` of a generalised line, as hashes.
+def generalised(tokens: Column) -> Column:
+    """Variable fields replaced by the wildcard."""
+    return F.when(tokens.rlike("[0-9@]"), F.regexp_replace(tokens, VARIABLE, WILDCARD)).otherwise(tokens)
 
-    Tokens are what stands between single spaces.  Lines of under
-    ``least_tokens`` tokens are null; those of under ``similar_tokens`` have a
-    template but no node, since a few common words don't make lines similar.
+
+def token_count(line: Column) -> Column:
+    """Tokens are what stands between single spaces of a trimmed line."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def node_of(line: Column, depth: int, similar_tokens: int) -> Column:
+    """Hash of a trimmed line's path through the tree: number of tokens and leading tokens.
+
+    Null for lines of under ``similar_tokens`` tokens, since a few common words
+    don't make lines similar.
     """
-    tokens = F.length(general) - F.length(F.replace(general, F.lit(" "), F.lit(""))) + 1
-    leading = F.substring_index(general, " ", depth)
-    return F.when(
-        (tokens >= least_tokens) & (general != ""),
-        F.struct(
-            F.when(tokens >= similar_tokens, F.xxhash64(tokens, leading)).alias("node"),
-            F.xxhash64(tokens, leading, general).alias("template"),
-        ),
-    )
+    tokens = token_count(line)
+    return F.when(tokens >= similar_tokens, F.xxhash64(tokens, generalised(F.substring_index(line, " ", depth))))
+
+
+def template_of(line: Column, least_tokens: int) -> Column:
+    """Hash of a trimmed line with its variable fields generalised; null under ``least_tokens`` tokens."""
+    return F.when((token_count(line) >= least_tokens) & (line != ""), F.xxhash64(generalised(line)))
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df``, sent to every task if it has at most ``BROADCAST_ROWS`` rows; joins shuffle beyond."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def similar_templates(lines: DataFrame, similarity: float) -> DataFrame:
     """``template`` and the ``node`` whose common template it follows.
 
-    ``lines`` are distinct, with ``node``, ``template`` and ``general``.  Tokens
+    ``lines`` are distinct, with ``node``, ``tokens`` (their number), ``template`` and ``general``.  Tokens
     are counted per node and place, so no two lines are ever compared and a
     node of any size is spread over many tasks.
     """
     tokens = F.split("general", " ")
     common = (
-        lines.select("node", F.size(tokens).alias("tokens"), F.posexplode(tokens).alias("place", "token"))
+        lines.select("node", "tokens", F.posexplode(tokens).alias("place", "token"))
         .groupBy("node", "tokens", "place", "token")
         .agg(F.count(F.lit(1)).alias("n"))
         .where("n > 1")
@@ -66,7 +78,7 @@ def similar_templates(lines: DataFrame, similarity: float) -> DataFrame:
         .where(F.size("common") >= similarity * F.col("tokens"))
     )
     agreeing = let(tokens, lambda own: F.size(F.filter("common", lambda c: F.get(own, c["place"]) == c["token"])))
-    return lines.join(common, "node").where(agreeing >= similarity * F.col("tokens")).select("template", "node")
+    return lines.drop("tokens").join(common, "node").where(agreeing >= similarity * F.col("tokens")).select("template", "node")
 
 
 def drop_recurring_lines(
@@ -92,35 +104,39 @@ def drop_recurring_lines(
     long texts and lines are parsed whole.
     """
     keyed = with_key(documents, id_column, text_column)
-    place = lambda general: place_in_tree(general, depth, least_tokens, similar_tokens)
+    at = lambda line: F.struct(
+        node_of(line, depth, similar_tokens).alias("node"), template_of(line, least_tokens).alias("template")
+    )
     templates = written(
-        keyed.select("key", F.transform(F.split("text", "\n"), lambda line: let(generalised(line), place)).alias("lines")),
+        keyed.select("key", F.transform(F.split("text", "\n"), lambda line: let(trimmed(line), at)).alias("lines")),
         "line-templates",
     )
     shared_nodes = written(
         templates.select(F.inline("lines"))
-        .where("node is not null")
+        .where("node is not null and template is not null")
         .groupBy("node")
         .agg(F.min("template").alias("one"), F.max("template").alias("other"))
         .where("one != other")
         .select("node"),
         "shared-nodes",
     )
+    line = F.col("line")
     varied = written(
-        keyed.select(F.explode(F.split("text", "\n")).alias("line"))
-        .select(generalised(F.col("line")).alias("general"))
-        .select("general", place(F.col("general")).alias("at"))
-        .select("at.node", "at.template", "general")
-        .join(shared_nodes, "node", "left_semi")
-        .dropDuplicates(["node", "template"]),
+        keyed.select(F.explode(F.transform(F.split("text", "\n"), trimmed)).alias("line"))
+        .select("line", node_of(line, depth, similar_tokens).alias("node"))
+        .join(small(shared_nodes), "node", "left_semi")
+        .select("node", generalised(line).alias("general"))
+        .distinct()
+        .select("node", "general", F.xxhash64("general").alias("template"), token_count(F.col("general")).alias("tokens")),
         "varied-lines",
     )
     similar = written(similar_templates(varied, similarity), "similar-templates")
+    few_similar = small(similar)
     recurs = F.col("n") >= least_documents
     of_nodes = (
         templates.select("key", F.inline("lines"))
         .select("key", "template")
-        .join(similar, "template")
+        .join(few_similar, "template")
         .groupBy("node", "key")
         .agg(F.lit(1).alias("held"))
         .groupBy("node")
@@ -135,7 +151,7 @@ def drop_recurring_lines(
         .where(recurs)
     )
     recurring = written(
-        of_lines.join(similar, "template", "left_anti")
+        of_lines.join(few_similar, "template", "left_anti")
         .select("template", "first")
         .unionByName(similar.join(of_nodes, "node").select("template", "first")),
         "recurring-templates",
