@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.barcodes import subject_id
 from ..operators import cohort as C
 from ..operators import matrix as M
+from ..operators.characteristics import describe_groups
 from ..sources import readers as R
 from .study import Study
 
@@ -113,6 +114,15 @@ def prepare_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return s.subjects().select("subject_id", "sample_barcode", "sample_pos", "label", "os_time", "os")
 
 
+def baseline_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    """Clinical variables of the prepared cohort by subtype, as delivered, with a test of difference each."""
+    s = Study.of(spark, folder)
+    numeric = ["age_at_index", "tumor_size_mm", "days_to_last_follow_up"]
+    texts = ["disease_type", "gender", "vital_status", "ajcc_pathologic_stage", "er_ihc_status"]
+    clinical = C.distinct_clinical(s.table("clinical")).select("sample_barcode", *numeric, *texts)
+    return describe_groups(s.subjects().select("sample_barcode", "label").join(clinical, "sample_barcode"), numeric, texts)
+
+
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Subjects per label of the prepared cohort."""
     return C.class_counts(Study.of(spark, folder).subjects()).select("label", F.col("n").cast("bigint"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import survival as SV
+from ..operators.cohort import distinct_clinical
+from ..operators.hazards import adjusted_label_effects
 from .study import Study
 
 
@@ -23,6 +25,17 @@ def log_rank(spark: SparkSession, folder: str) -> DataFrame:
     return SV.log_rank(_outcomes(Study.of(spark, folder)))
 
 
+def adjusted_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether subtypes differ in survival once age is taken into account, in each cohort."""
+    s = Study.of(spark, folder)
+    ages = distinct_clinical(s.table("clinical")).select("sample_barcode", F.col("age_at_index").alias("age"))
+    outcomes = s.subjects().select("sample_barcode", "label", F.col("os_time").alias("duration"), F.col("os").alias("event"))
+    outer_ages = s.table("ext_clinical").select(F.col("PATIENT_ID").alias("sample_id"), F.col("AGE_AT_DIAGNOSIS").alias("age"))
+    cohorts = {"primary": outcomes.join(ages, "sample_barcode"), "external": s.ext_kept().join(outer_ages, "sample_id")}
+    effects = [adjusted_label_effects(rows, "BRCA_LumA").select(F.lit(name).alias("cohort"), "*") for name, rows in cohorts.items()]
+    return effects[0].unionByName(effects[1])
+
+
 def by_prediction(s: Study, pred: DataFrame, outcomes: DataFrame, prefix: str) -> DataFrame:
     """Per predicted group: size, events and the log-rank statistic over all groups."""
     rows = pred.join(outcomes, "sample_id", "inner").where(F.col("duration").isNotNull() & F.col("event").isNotNull())
