@@ -5,15 +5,14 @@ further, overlapping candidates: numbers in any grouping, and addresses with the
 signs spelt out.  Boosted trees judge each by its format and its surroundings, and
 only candidates above a threshold are taken, the likeliest of those that overlap.
 
-The trees learn from the corpus itself.  In a sample of documents, what the strict
-patterns find is rewritten in looser ways, or into numbers of other sorts; the generators then run over the rewritten text, and what they propose there is right or
-wrong.  Thresholds are set on documents that the scoring trees haven't seen, so that a
+The trees learn from the whole corpus.  In every document, what the strict patterns
+find is rewritten in looser ways, or into numbers of other sorts; the generators then
+run over the rewritten text, and what they propose there is right or wrong.  Thresholds are set on documents that the scoring trees haven't seen, so that a
 given share of what passes is right; a kind with too few examples to tell adds nothing.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,8 +30,6 @@ from .common import portions, whole_text, written
 KINDS = ("email", "ip", "card", "phone")
 #: Kinds of what the trees add.
 LIKELY = ("likely_email", "likely_card", "likely_phone")
-#: Documents that the trees learn from, about; the sample is drawn by a hash of id and text.
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.98
 GROWTH = Growth(rounds=20, depth=3)
 FOLDS = 3
@@ -201,13 +198,11 @@ class Detector:
             yield [(*s, 1.0) for s in own] + sorted(taken, key=lambda s: (LIKELY.index(s[0]), s[1]))
 
 
-def fit_detector(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION
-) -> Detector | None:
-    """Learn from a sample of about ``sample_documents`` documents; None if it holds no examples of both sorts."""
-    text, steps = whole_text(text_column), 1 << 30
-    share = min(steps, math.ceil(steps * sample_documents / max(1, documents.count())))
-    drawn = documents.where(F.pmod(F.xxhash64(id_column, text), F.lit(steps)) < share).where(text.rlike("[0-9@]"))
+def fit_detector(documents: DataFrame, text_column: str = "text", precision: float = PRECISION) -> Detector | None:
+    """Learn from all documents; None if they hold no examples of both sorts."""
+    text = whole_text(text_column)
+    # Without a digit or an at sign the strict patterns find nothing.
+    searched = documents.where(text.rlike("[0-9@]"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +213,7 @@ def fit_detector(
                     [pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int32()), pa.array(fold, pa.int32())], ["x", "code", "fold"]
                 )
 
-    examples = written(drawn.select(text.alias("text")).mapInArrow(run, "x array<double>, code int, fold int"), "examples")
+    examples = written(searched.select(text.alias("text")).mapInArrow(run, "x array<double>, code int, fold int"), "examples")
     if examples.select("code").distinct().count() < 2:
         return None
     width = len(examples.first().x)

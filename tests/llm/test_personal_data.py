@@ -82,6 +82,15 @@ def test_looser_forms_are_found_in_unseen_documents(spark, documents):
     assert right / caught > 0.95 and right / true > 0.8 and true > 200, (right, caught, true)
 
 
+def test_every_document_is_learned_from(spark, documents):
+    rows, _ = documents
+    few = rows.where("doc_id < 300")
+    among_many = few.union(spark.range(1000, 61_000).selectExpr("id", "'nothing to find'"))
+    alone, found = fit_detector(few), fit_detector(among_many)
+    assert found.thresholds == alone.thresholds
+    assert (found.trees.feature == alone.trees.feature).all() and (found.trees.value == alone.trees.value).all()
+
+
 def test_odd_documents(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "x@y.zz, +1 555 010 0199", 5), (3, "x@y.zz, +1 555 010 0199", 5)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, Personal long")
