@@ -34,7 +34,7 @@ def numbered_lines(spark: SparkSession, path: str, write: Writer, name: str, com
     lines = write(f"{name}-lines", raw)
     ranges = lines.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("file", "start")) - F.col("n") - F.col("first")
-    placed = lines.join(ranges.select("file", "start", before.alias("shift")), ["file", "start"])
+    placed = lines.join(F.broadcast(ranges.select("file", "start", before.alias("shift"))), ["file", "start"])
     kept = F.col("line") != "" if comment is None else (F.col("line") != "") & ~F.startswith("line", F.lit(comment))
     return placed.where(kept).select((F.col("at") + F.col("shift")).alias("line_no"), "line")
 
@@ -82,10 +82,12 @@ def matrix_cells(lines: DataFrame, annotations: int, separator: str = "\t") -> D
     header = _header(lines, separator)
     columns = header.select(F.posexplode("fields").alias("place", "column")).where(F.col("place") >= annotations)
     data = lines.join(F.broadcast(header.select("first")), F.col("line_no") > F.col("first"))
-    cells = data.select(
-        (F.col("line_no") - F.col("first") - 1).alias("row_no"), fields_of(F.col("line"), separator).alias("fields")
-    ).select("row_no", F.slice("fields", 1, annotations).alias("annotations"), F.posexplode("fields").alias("place", "text"))
-    return cells.join(columns, "place").select(
-        "row_no", F.transform("annotations", lambda a: F.nullif(a, F.lit(""))).alias("annotations"),
-        (F.col("place") - annotations).alias("column_no"), "column", F.col("text").try_cast("double").alias("value"),
+    rows = data.select((F.col("line_no") - F.col("first") - 1).alias("row_no"), fields_of(F.col("line"), separator).alias("fields"))
+    described = F.transform(F.slice("fields", 1, annotations), lambda a: F.nullif(a, F.lit("")))
+    cells = rows.select("row_no", described.alias("annotations"), "fields").select(
+        "row_no", "annotations", F.posexplode("fields").alias("place", "text")
+    )
+    # The header is one line, however many lines follow it.
+    return cells.join(F.broadcast(columns), "place").select(
+        "row_no", "annotations", (F.col("place") - annotations).alias("column_no"), "column", F.col("text").try_cast("double").alias("value"),
     )

@@ -56,3 +56,14 @@ def test_a_file_without_lines_has_no_table(tmp_path, read):
     (tmp_path / "empty").write_text("")
     with pytest.raises(ValueError):
         text_table(read(tmp_path / "empty"))
+
+
+def test_cells_of_a_matrix_are_not_shuffled(spark):
+    lines = spark.createDataFrame([(0, "id\ts1\ts2"), (1, "f\t1\t2")], "line_no long, line string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were too large to send by themselves
+    try:
+        cells = matrix_cells(lines, 1)
+        assert "hashpartitioning" not in cells._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.column, r.value) for r in cells.collect()) == [("s1", 1.0), ("s2", 2.0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
