@@ -44,10 +44,11 @@ def feature_names(matrix: DataFrame, feature_map: DataFrame) -> DataFrame:
     )
 
 
-def primary_cells(matrix: DataFrame, names: DataFrame) -> DataFrame:
+def primary_cells(matrix: DataFrame, names: DataFrame, *others: str) -> DataFrame:
     """Canonical cells: one row per (run, named feature); repeated feature rows left out.
 
-    ``names`` has one row per feature id, bounded by the genome.
+    ``names`` has one row per feature id, bounded by the genome; ``others`` are
+    further columns of ``matrix`` to keep.
     """
     return matrix.join(names.select("feature_id", "feature_pos", "feature"), ["feature_id", "feature_pos"], "inner").select(
         F.col("sample_pos").cast("bigint").alias("sample_pos"),
@@ -55,6 +56,7 @@ def primary_cells(matrix: DataFrame, names: DataFrame) -> DataFrame:
         "sample_barcode",
         "feature_id",
         clean_value("value").alias("value"),
+        *others,
     )
 
 

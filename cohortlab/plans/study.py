@@ -58,7 +58,7 @@ class StudyParams:
 
 
 #: Part of the work folder's name.  Raise it when a stage's logic changes, so that older tables aren't read.
-STAGE_VERSION = 3
+STAGE_VERSION = 4
 
 _RUNS: dict[tuple, "Study"] = {}
 _PARAMS: dict[str, StudyParams] = {}
@@ -185,9 +185,10 @@ class Study:
 
     def subject_cells(self) -> DataFrame:
         """Cells of the prepared runs, keyed by subject (all features)."""
-        subj = self.subjects().select("subject_id", "sample_pos")
+        from ..operators.matrix import primary_cells
 
-        return self.cells().join(subj, "sample_pos", "inner").select("subject_id", "feature", "value")
+        runs = self.table("expr_matrix").join(self.subjects().select("subject_id", "sample_pos"), "sample_pos")
+        return primary_cells(runs, self.feature_names(), "subject_id").select("subject_id", "feature", "value")
 
     def kept_features(self) -> DataFrame:
         """Features with variance and mean above the thresholds over the prepared cohort."""
@@ -201,18 +202,24 @@ class Study:
     def prepared_cells(self) -> DataFrame:
         """Prepared cells, kept features only: ``subject_id, feature, value, label, split``.
 
-        Run, label and split are resolved on the subjects first, so the cells
-        meet one small table and need no later join by subject.
+        Run, label and split are resolved on the subjects first and written, so
+        the cells meet one small table of known size and aren't shuffled.
         """
-        runs = self.subjects().select("subject_id", "sample_pos").join(self.split(), "subject_id")
-        return self.stage(
-            "prepared_cells",
-            lambda: self.cells()
-            .join(self.kept_features().select("feature"), "feature", "left_semi")
-            .join(runs, "sample_pos", "inner")
-            .select("subject_id", "feature", "value", "label", "split"),
+        from ..operators.matrix import primary_cells
+
+        runs = self.stage(
+            "labelled_runs",
+            lambda: self.subjects().select("subject_id", "sample_pos").join(self.split(), "subject_id")
+            .select("sample_pos", "subject_id", "label", "split"),
         )
 
+        def build() -> DataFrame:
+            names = self.feature_names().join(self.kept_features().select("feature"), "feature", "left_semi")
+            cells = primary_cells(self.table("expr_matrix").join(runs, "sample_pos"), names, "subject_id", "label", "split")
+            return cells.select("subject_id", "feature", "value", "label", "split")
+
+        return self.stage("prepared_cells", build)
+
     # -- selection --------------------------------------------------------
     def split(self) -> DataFrame:
         from ..operators.sampling import stratified_split
@@ -471,8 +478,8 @@ class Study:
 
         return self.stage(
             "ext_cells",
-            lambda: collapsed_cells(self.table("ext_probes")).join(
-                self.ext_kept().select("sample_id"), "sample_id", "left_semi"
+            lambda: collapsed_cells(
+                self.table("ext_probes").join(self.ext_kept().select("sample_id"), "sample_id", "left_semi")
             ),
         )
 
