@@ -24,7 +24,9 @@ NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.Do
 
 def sample_runs(matrix: DataFrame) -> DataFrame:
     """Distinct ``(sample_pos, sample_barcode)`` of a long matrix."""
-    return matrix.groupBy("sample_pos").agg(F.first("sample_barcode").alias("sample_barcode"))
+    # Picking a text per group sorts all rows, so the cells are counted by run first.
+    counted = matrix.groupBy("sample_pos", "sample_barcode").agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy("sample_pos").agg(F.max_by("sample_barcode", "_n").alias("sample_barcode"))
 
 
 def filter_sample_type(runs: DataFrame, barcode: str = "sample_barcode") -> DataFrame:

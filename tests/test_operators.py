@@ -210,3 +210,16 @@ def test_medians_are_exact_for_any_spread_of_values(spark):
     found = column_medians(spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)), list(columns))
     assert found.pop("none") is None
     assert found == {c: float(np.nanmedian(columns[c])) for c in found}
+
+
+def plan_of(df):
+    """The physical plan as chosen before any stage ran, from the last step down to the scan."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_are_found_without_sorting_cells(spark):
+    matrix = spark.range(6).selectExpr("id % 2 sample_pos", "concat('b', id % 2) sample_barcode")
+    runs = C.sample_runs(matrix)
+    assert sorted(map(tuple, runs.collect())) == [(0, "b0"), (1, "b1")]
+    below_first_shuffle = plan_of(runs).rpartition("Exchange")[2]
+    assert "HashAggregate" in below_first_shuffle and "Sort" not in below_first_shuffle
