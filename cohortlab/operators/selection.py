@@ -2,7 +2,7 @@
 
 The rank test never sorts raw cells.  Cells are first counted per
 ``(feature, value, label)`` (ties are frequent, values have three decimals),
-mid-ranks come from a running sum over each feature's distinct values, and
+mid-ranks come from a running sum of those counts in the order of values, and
 rank sums per label are one more partial aggregate.  The feature-level
 tables that follow have one row per feature, a number fixed by the genome
 rather than by the cohort size.
@@ -29,36 +29,22 @@ def kruskal_wallis(cells: DataFrame, labels: DataFrame | None, n_classes: int |
     """
     joined = cells if labels is None else cells.join(labels.select("subject_id", "label"), "subject_id", "inner")
     k = n_classes if n_classes is not None else (cells if labels is None else labels).select("label").distinct().count()
-    # Map-side combine to (feature, value, label) counts, then one shuffle by
-    # feature.  Everything after is one linear chain over that partitioning:
-    # the (feature, value) and (feature, label) aggregates and the rank window
-    # are all clustered by feature, so the cells are read and shuffled once.
-    counted = (
-        joined.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c")).repartition("feature")
-    )
+    # One shuffle by feature serves all that follows: equal rows are counted where
+    # they arrive, and the windows run over one row per (feature, value, label).
+    placed = joined.select("feature", "value", "label").repartition("feature")
+    counted = placed.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c"))
     present = F.col("value").isNotNull()
-    per_value = counted.groupBy("feature", "value").agg(
-        F.sum("c").alias("t"), F.collect_list(F.struct("label", "c")).alias("lc")
-    )
-    # Mid-rank of a value: non-null rows below it plus (t + 1) / 2, over one
-    # feature's distinct values (nulls sort first and take no rank); each
-    # value carries at most one count per label.
-    w_run = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum(F.when(present, F.col("t"))).over(w_run), F.lit(0))
-    t = F.col("t").cast("double")
-    ranks = per_value.select(
-        "feature",
-        "value",
-        "lc",
-        (below.cast("double") + (F.col("t") + 1) / 2.0).alias("mid"),
-        F.when(present, t * t * t - t).otherwise(F.lit(0.0)).alias("tie"),
-    ).select("feature", "value", "mid", "tie", F.posexplode("lc").alias("i", "e"))
-    per_label = ranks.groupBy("feature", F.col("e.label").alias("label")).agg(
-        F.sum(F.when(present, F.col("e.c") * F.col("mid"))).alias("R"),
-        F.sum(F.when(present, F.col("e.c"))).alias("ng"),
-        F.sum(F.when(~present, F.col("e.c"))).alias("nulls"),
-        # A value's tie term is counted once, on its first label entry.
-        F.sum(F.when(F.col("i") == 0, F.col("tie"))).alias("tie"),
+    # Rows up to and with a value, and rows of that value; nulls take no rank.
+    upto = F.sum(F.when(present, F.col("c")).otherwise(0)).over(Window.partitionBy("feature").orderBy("value"))
+    equal = F.sum("c").over(Window.partitionBy("feature", "value"))
+    ranks = counted.withColumn("upto", upto).withColumn("t", equal.cast("double"))
+    mid = F.col("upto") - (F.col("t") - 1) / 2
+    per_label = ranks.groupBy("feature", "label").agg(
+        F.sum(F.when(present, F.col("c") * mid)).alias("R"),
+        F.sum(F.when(present, F.col("c"))).alias("ng"),
+        F.sum(F.when(~present, F.col("c"))).alias("nulls"),
+        # The t rows of a value add up to its tie term, t^3 - t.
+        F.sum(F.when(present, F.col("c") * (F.col("t") * F.col("t") - 1)).otherwise(0.0)).alias("tie"),
     )
     stats = per_label.groupBy("feature").agg(
         F.sum(F.when(F.col("ng") > 0, F.col("R") * F.col("R") / F.col("ng"))).alias("S"),

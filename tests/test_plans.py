@@ -54,7 +54,7 @@ def test_rank_test_reads_and_shuffles_cells_once(spark, tmp_path):
         tuple(re.sub(r"#\d+", "", c).strip() for c in m.group(1).split(","))
         for m in re.finditer(r"^Arguments: hashpartitioning\((.*), \d+\)", plan, re.M)
     }
-    assert keys == {("feature", "value", "label"), ("feature",)}
+    assert keys == {("feature",)}
 
 
 def test_feature_naming_scans_the_matrix_once(spark, sf001):
