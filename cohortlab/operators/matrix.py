@@ -93,9 +93,11 @@ def non_constant_features(cells: DataFrame) -> DataFrame:
 
 def collapse_probes(cells: DataFrame) -> DataFrame:
     """Mean of a symbol's probes per sample, skipping nulls; null symbols dropped."""
+    # Few probes share a symbol, so combining them before the shuffle would only
+    # fill each task's memory with as many groups as it has rows.
+    placed = cells.where(F.col("feature").isNotNull()).select("feature", "sample_id", "value").repartition("feature", "sample_id")
     return (
-        cells.where(F.col("feature").isNotNull())
-        .groupBy("feature", "sample_id")
+        placed.groupBy("feature", "sample_id")
         .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n_probes"))
     )
 

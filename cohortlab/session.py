@@ -37,6 +37,8 @@ def tune(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Cells shrink to a few bytes each in a shuffle, and take ten times that in a task's memory.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # Matrix values are float32 widened to double; their zero low bits make the
     # generated first-level aggregation map collide on (feature, value, label)

@@ -223,3 +223,10 @@ def test_runs_are_found_without_sorting_cells(spark):
     assert sorted(map(tuple, runs.collect())) == [(0, "b0"), (1, "b1")]
     below_first_shuffle = plan_of(runs).rpartition("Exchange")[2]
     assert "HashAggregate" in below_first_shuffle and "Sort" not in below_first_shuffle
+
+
+def test_probes_are_not_grouped_before_their_shuffle(spark):
+    probes = spark.createDataFrame([("g", "s", 1.0), ("g", "s", 4.0), ("g", "t", None), (None, "s", 2.0)], "feature string, sample_id string, value double")
+    collapsed = M.collapse_probes(probes)
+    assert sorted(map(tuple, collapsed.collect())) == [("g", "s", 2.5, 2), ("g", "t", None, 1)]
+    assert "Aggregate" not in plan_of(collapsed).rpartition("Exchange")[2]
