@@ -28,24 +28,17 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: counts of both sides and whether they hold the same multiset of rows.
 
-    Rows are compared by a per-row digest counted on both sides, so the
-    check is one shuffle of digests rather than a join of whole rows.
+    Each row is rendered and hashed twice, and the hashes of a side are added up:
+    the sums, 128 bits in all, don't depend on the order of rows but on how often
+    each occurs.  So no row is shuffled.
     """
-    cols = a.columns
-
-    def digests(df: DataFrame, side: int) -> DataFrame:
-        key = F.xxhash64(*[F.col(c) for c in cols]).alias("h")
-        # A second digest of the rendered row separates nulls from values.
-        text = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("t")
-        return df.select(cols).select(key, text).groupBy("h", "t").agg(
-            F.count(F.lit(1)).alias(f"n{side}")
-        )
-
-    joined = digests(a, 0).join(digests(b, 1), ["h", "t"], "full_outer")
-    return joined.agg(
-        F.coalesce(F.sum("n0"), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.coalesce(F.sum("n1"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.coalesce(
-            F.bool_and(F.coalesce(F.col("n0"), F.lit(0)) == F.coalesce(F.col("n1"), F.lit(0))), F.lit(True)
-        ).alias("same"),
-    )
+
+    def summed(df: DataFrame, rows: str) -> DataFrame:
+        # Nulls are left out of the rendered row, which separates them from values.
+        text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in a.columns]))
+        hashes = df.select(*[F.xxhash64(F.lit(i), text).cast("decimal(20,0)").alias(f"h{i}") for i in range(2)])
+        return hashes.agg(F.count(F.lit(1)).alias(rows), F.struct(F.sum("h0"), F.sum("h1")).alias(f"{rows}_sums"))
+
+    both = summed(a, "rows_written").crossJoin(summed(b, "rows_read"))
+    same = (F.col("rows_written") == F.col("rows_read")) & F.col("rows_written_sums").eqNullSafe(F.col("rows_read_sums"))
+    return both.select("rows_written", "rows_read", same.alias("same"))

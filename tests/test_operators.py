@@ -12,6 +12,7 @@ from cohortlab.operators import sampling as S
 from cohortlab.operators import selection as SEL
 from cohortlab.operators import survival as SV
 from cohortlab.operators.scaling import Scaling, zscore_long
+from cohortlab.sources.sinks import same_rows
 
 
 def test_missing_share_keeps_exactly_forty_percent(spark):
@@ -230,3 +231,11 @@ def test_probes_are_not_grouped_before_their_shuffle(spark):
     collapsed = M.collapse_probes(probes)
     assert sorted(map(tuple, collapsed.collect())) == [("g", "s", 2.5, 2), ("g", "t", None, 1)]
     assert "Aggregate" not in plan_of(collapsed).rpartition("Exchange")[2]
+
+
+def test_written_rows_are_compared_as_a_multiset_without_a_shuffle_of_rows(spark):
+    frame = lambda *rows: spark.createDataFrame(rows, "a string, b string, c double")
+    x, y, z = ("x", None, 0.1), (None, "x", 0.1), ("x", None, 0.1 + 2**-54)
+    for left, right, same in (([x, x, y], [y, x, x], True), ([x, x, y], [x, y, y], False), ([x], [z], False), ([x], [x, x], False), ([x], [y], False)):
+        assert tuple(same_rows(frame(*left), frame(*right)).first()) == (len(left), len(right), same)
+    assert "hashpartitioning" not in plan_of(same_rows(frame(x), frame(y)))
