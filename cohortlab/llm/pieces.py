@@ -17,7 +17,9 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, filterfalse, pairwise
+from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,27 @@ from pyspark.sql import functions as F
 from .common import portions, whole_text
 
 MARK = "▁"
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+WORD = re.compile(f"{MARK}({MARK}*[^{MARK}]*)")
 CACHE_ENTRIES = 400_000
 CACHED_CHARACTERS = 64
 
 
+def split_words(text: str) -> list[str]:
+    """What comes before the first mark, then the marked words, each without its first mark."""
+    return [text.partition(MARK)[0], *WORD.findall(text)] if MARK * 2 in text else text.split(MARK)
+
+
+class Entry(NamedTuple):
+    """What the forward table holds for a prefix: its last piece, by length and ids."""
+
+    length: int
+    ids: bytes
+    #: Score of the prefix's best segmentation; 0 for a BPE vocabulary.
+    score: float
+    #: Entries of the pieces that merging leaves whole after this one, and None for the others looked up so far.
+    next: dict[str, Entry | None]
+
+
 class Vocabulary:
     """Pieces, scores and byte pieces of a SentencePiece model, and the encoder of its words."""
 
@@ -40,7 +58,10 @@ class Vocabulary:
         #: Ids of all pieces, and None for what is only the end of one.
         self.endings = {p[i:]: None for p in pieces for i in range(1, len(p))} | pieces
         self.outside = min(scores, default=0.0) - 10
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.histories: dict[str, list[tuple[float, str, str]] | None] = {}
+        self.entries: dict[str, Entry] = {}
+        self.looked_up = 0
+        #: Ids of marked words, by the word without its first mark.
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -53,52 +74,96 @@ class Vocabulary:
         names = {model.id_to_piece(i): i for i in plain}
         return cls(names, scores, [i for i in every if model.is_byte(i)], model.unk_id(), merges)
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by its merges: best score first, leftmost on ties."""
-        parts = list(text)
-        while True:
-            ranked = [(-self.scores[self.pieces[a + b]], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.pieces]
-            if not ranked:
-                return parts
-            at = min(ranked)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    def history(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """Merges that build ``piece`` from its characters, best score first, leftmost on ties.
+
+        Each has its negated score and the first and last part after it.  None if they don't end in the whole piece.
+        """
+        if piece not in self.histories:
+            parts, steps = list(piece), []
+            while ranked := [(-self.scores[self.pieces[a + b]], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.pieces]:
+                cost, at = min(ranked)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                steps.append((cost, parts[0], parts[-1]))
+            self.histories[piece] = steps if len(parts) == 1 else None
+        return self.histories[piece]
 
     def follows(self, before: str, piece: str) -> bool:
-        """Whether merging leaves ``piece`` whole after ``before`` (empty at the start)."""
-        key = (before, piece)
-        fits = self.fits.get(key)
-        if fits is None:
-            if len(self.fits) >= CACHE_ENTRIES:
-                self.fits.clear()
-            fits = self.fits[key] = self.merged(before + piece) == [p for p in key if p]
-        return fits
-
-    def extend(self, word: str, table: list[tuple[float, str]]) -> None:
-        """Add the forward entries of ``word`` that ``table`` lacks: the score and last piece of each prefix."""
-        endings, scores, fits, unknown = self.endings, self.scores, self.fits, (None,)
+        """Whether merging leaves ``piece`` whole after ``before`` (empty at the start).
+
+        Both are built side by side, and no merge across their border may come first.
+        """
+        right = self.history(piece)
+        if right is None or not before:
+            return right is not None
+        left = self.history(before)
+        if left is None:
+            return False
+        done = (inf, "", "")
+        left, right, last, first = iter(left), iter(right), before[-1], piece[0]
+        on_left, on_right = next(left, done), next(right, done)
+        while True:
+            across = self.pieces.get(last + first)
+            if across is not None and -self.scores[across] < on_left[0] and -self.scores[across] <= on_right[0]:
+                return False
+            if on_left is on_right is done:
+                return True
+            if on_left[0] <= on_right[0]:
+                last, on_left = on_left[2], next(left, done)
+            else:
+                first, on_right = on_right[1], next(right, done)
+
+    def entry(self, piece: str) -> Entry:
+        """The entry of a piece in a BPE vocabulary, the same after all prefixes."""
+        if piece not in self.entries:
+            self.entries[piece] = Entry(len(piece), self.ids_of(piece), 0.0, {})
+        return self.entries[piece]
+
+    def look_up(self, before: str, piece: str) -> Entry | None:
+        """The entry of ``piece`` if it can follow ``before``, kept for the next time."""
+        if self.looked_up >= CACHE_ENTRIES:
+            for entry in self.entries.values():
+                entry.next.clear()
+            self.looked_up = 0
+        self.looked_up += 1
+        fits = piece in self.pieces and self.follows(before, piece)
+        found = self.entry(before).next[piece] = self.entry(piece) if fits else None
+        return found
+
+    def extend_merged(self, word: str, table: list[Entry]) -> None:
+        """Add the entries of ``word`` that ``table`` lacks, for a BPE vocabulary."""
+        endings = self.endings
         for end in range(len(table), len(word) + 1):
-            best = None
             for start in range(end - 1, -1, -1):
                 piece = word[start:end]
-                number = endings.get(piece, unknown)
-                if number is None:
-                    continue
-                if number is unknown:
-                    break
-                score, before = table[start]
-                if self.merges:
-                    fit = fits.get((before, piece))
-                    if fit or fit is None and self.follows(before, piece):
-                        best = 0.0, piece
+                found = table[start].next.get(piece, False)
+                if found is False:
+                    if piece not in endings:
                         break
-                elif best is None or score + scores[number] > best[0]:
-                    best = score + scores[number], piece
+                    found = self.look_up(word[start - table[start].length : start], piece)
+                if found:
+                    break
+            # A character outside the vocabulary stands alone.
+            table.append(found or self.entry(word[end - 1]))
+
+    def extend_scored(self, word: str, table: list[Entry]) -> None:
+        """Add the entries of ``word`` that ``table`` lacks, for a unigram vocabulary."""
+        for end in range(len(table), len(word) + 1):
             # A character outside the vocabulary stands alone, at a cost beyond that of any piece.
-            table.append(best or (table[end - 1][0] + self.outside, word[end - 1]))
+            best, top = word[end - 1], None
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                if piece not in self.endings:
+                    break
+                number = self.endings[piece]
+                if number is not None and (top is None or table[start].score + self.scores[number] > top):
+                    best, top = piece, table[start].score + self.scores[number]
+            table.append(Entry(len(best), self.ids_of(best), table[end - 1].score + self.outside if top is None else top, {}))
 
     def encode_words(self, words: Iterable[str]) -> dict[str, array]:
         """Ids of distinct words, encoded in the depth-first order of their trie."""
-        out, last, table = {}, "", [(0.0, "")]
+        extend = self.extend_merged if self.merges else self.extend_scored
+        out, last, table = {}, "", [self.entry("")]
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, last):
@@ -106,33 +171,39 @@ class Vocabulary:
                     break
                 shared += 1
             del table[shared + 1 :]
-            self.extend(word, table)
+            extend(word, table)
             last, end, found = word, len(word), []
             while end:
-                found.append(table[end][1])
-                end -= len(found[-1])
-            out[word] = array("i", [i for piece in reversed(found) for i in self.ids_of(piece)])
+                length, ids, _, _ = table[end]
+                found.append(ids)
+                end -= length
+            found.reverse()
+            out[word] = array("i", b"".join(found))
         return out
 
-    def ids_of(self, piece: str) -> list[int]:
+    def ids_of(self, piece: str) -> bytes:
         if piece in self.pieces:
-            return [self.pieces[piece]]
-        return [self.byte_ids[b] for b in piece.encode("utf-8")] if self.byte_ids else [self.unknown]
+            ids = [self.pieces[piece]]
+        else:
+            ids = [self.byte_ids[b] for b in piece.encode("utf-8")] if self.byte_ids else [self.unknown]
+        return array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of normalised texts end to end, and the offsets of the texts."""
-        words = [WORD.findall(t) for t in texts]
-        used = set(chain.from_iterable(words))
-        new = used - self.known.keys()
-        if len(self.known) + len(new) > CACHE_ENTRIES:
-            self.known.clear()
-            new = used
-        self.known |= {word: ids.tobytes() for word, ids in self.encode_words(new).items()}
-        ids, offsets = [b"".join(map(self.known.__getitem__, own)) for own in words], [0]
+        words, known = [split_words(t) for t in texts], self.known
+        openings = [own.pop(0) for own in words]
+        new = set(filterfalse(known.__contains__, chain.from_iterable(words)))
+        if len(known) + len(new) > CACHE_ENTRIES:
+            # Words of these texts are likely to come again.
+            known = self.known = {word: known[word] for word in set(chain.from_iterable(words)) - new}
+        known |= {word[1:]: ids.tobytes() for word, ids in self.encode_words(MARK + w for w in new).items()}
+        unmarked = self.encode_words(set(openings))
+        ids = [unmarked[opening].tobytes() + b"".join(map(known.__getitem__, own)) for opening, own in zip(openings, words)]
+        offsets = [0]
         for own in ids:
             offsets.append(offsets[-1] + len(own) // 4)
         for word in [w for w in new if len(w) > CACHED_CHARACTERS]:
-            del self.known[word]
+            del known[word]
         return np.frombuffer(b"".join(ids), np.int32), np.array(offsets, np.int32)
 
     def decoder(self) -> list[bytes]:

@@ -47,6 +47,42 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents):
         assert r.token_ids == own.encode(r.text or "") and r.decoded == (r.text or "")
 
 
+def test_full_word_cache_keeps_the_words_at_hand(monkeypatch):
+    names = ["▁", "a", "b", "c", "ab", "▁a"]
+    own = pieces.Vocabulary({p: i for i, p in enumerate(names)}, [-float(i) for i in range(6)], [], -1, merges=True)
+    encoded, encode_words = [], own.encode_words
+
+    def recorded(words):
+        words = set(words)
+        encoded.extend(words - {""})
+        return encode_words(words)
+
+    monkeypatch.setattr(own, "encode_words", recorded)
+    monkeypatch.setattr(pieces, "CACHE_ENTRIES", 3)
+    own.encode(["▁a▁ab▁b"])
+    ids, offsets = own.encode(["▁ab▁c▁ab", "▁▁a", "c▁b"])
+    assert sorted(encoded) == ["c", "▁a", "▁ab", "▁b", "▁c", "▁▁a"]
+    assert [[names[i] for i in ids[a:b]] for a, b in itertools.pairwise(offsets)] == [
+        ["▁", "ab", "▁", "c", "▁", "ab"], ["▁", "▁a"], ["c", "▁", "b"],
+    ]
+
+
+def test_pieces_follow_each_other_as_plain_merging_leaves_them():
+    names = ["a", "b", "ab", "ba", "aa", "aab", "bab", "abab"]
+
+    def merged(parts):
+        while found := [(names.index(a + b), i) for i, (a, b) in enumerate(itertools.pairwise(parts)) if a + b in names]:
+            at = min(found)[1]
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+        return parts
+
+    for order in itertools.permutations(names[2:]):
+        names[2:] = order
+        own = pieces.Vocabulary({p: i for i, p in enumerate(names)}, [-float(i) for i in range(8)], [], -1, merges=True)
+        for before, piece in itertools.product(["", "x", *names], names):
+            assert own.follows(before, piece) == (merged([*before, *piece]) == [p for p in (before, piece) if p])
+
+
 def test_unigram_words_get_their_best_segmentation():
     names = ["a", "b", "c", "ab", "bc", "abc", "▁", "▁a", "ca"]
     scores = [-2.0, -2.5, -3.0, -3.1, -4.0, -6.5, -1.0, -2.2, -4.1]
